@@ -38,6 +38,11 @@ def report_columns(df: DataFrame) -> DataFrame:
 
 REPORT_COLUMNS_SQL = "SELECT fullVisitorId, channelGrouping, type, v2ProductName FROM session_lake"
 
+# Every lake row as it is, repeats included: a snapshot, a tailed stream, a copy.
+LAKE_ROWS_SQL = "SELECT " + ", ".join(LAKE_COLUMNS) + " FROM session_lake"
+
+PAGE_HITS_SQL = "SELECT " + ", ".join(LAKE_COLUMNS) + " FROM session_lake WHERE type = 'PAGE'"
+
 
 def traffic_totals(df: DataFrame) -> DataFrame:
     """One row: every hit counted (``product_views``) and distinct non-NULL visitors."""

@@ -26,14 +26,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a folder, asked of the Hadoop file system that serves it."""
+def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, asked of the Hadoop file system that serves it."""
+    hpath, fs = _hadoop_path(spark, path)
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the Hadoop file system that serves it."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 **options: str) -> DataFrame:
     """Stream the files of a table from its first file on.

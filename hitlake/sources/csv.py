@@ -12,7 +12,7 @@ _QUOTED_CELL = r'"(?:[^"]|"")*"'
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True, line_sep: str = "\n",
-             keep_empty: bool = True) -> DataFrame:
+             keep_empty: bool = True, recursive: bool = True) -> DataFrame:
     """Read CSV files with a header line into string columns named as in the header.
 
     Quoted cells may hold commas, doubled quotes and line breaks, which are
@@ -27,10 +27,11 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = True, line_sep:
 
     ``multi_line`` lets a quoted cell span lines but makes each file one task;
     turn it off for exports known to hold no line breaks inside cells, so
-    large files split.
+    large files split. ``recursive`` reads files in nested folders too and
+    treats folder names as plain names, not partition values.
     """
     opts = {"header": "true", "multiLine": str(multi_line).lower(), "escape": '"', "lineSep": line_sep,
-            "mode": "PERMISSIVE"}
+            "mode": "PERMISSIVE", "recursiveFileLookup": str(recursive).lower()}
     header = spark.read.options(**opts).csv(path).schema
     names = [f.name for f in header.fields]
     schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names]

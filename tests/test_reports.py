@@ -32,8 +32,8 @@ CASES = [
     (jobs.dedup_lake_rows, reports.DISTINCT_ROWS_SQL, False),
     (jobs.lake_repeat_counts, reports.REPEAT_COUNTS_SQL, False),
     (jobs.first_hit_per_visit, reports.FIRST_HIT_PER_VISIT_SQL, False),
-    (jobs.read_lake_snapshot, "SELECT * FROM session_lake", False),
-    (jobs.page_hits, "SELECT * FROM session_lake WHERE type = 'PAGE'", False),
+    (jobs.read_lake_snapshot, reports.LAKE_ROWS_SQL, False),
+    (jobs.page_hits, reports.PAGE_HITS_SQL, False),
 ]
 
 
