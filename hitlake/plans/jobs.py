@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hitlake.operators import cleaning, messages, relational
 from hitlake.plans import audit, ingest, reports
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS
-from hitlake.sources.catalog import read_table, run_dir
+from hitlake.sources.catalog import read_table, run_dir, spread
 from hitlake.sources.lake import read_lake
 from hitlake.sources.topic import publish_messages
 
@@ -29,7 +29,8 @@ def lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "hit_messages")
+    # Decoding costs far more than reading, so a narrow scan is spread first.
+    return spread(read_table(spark, root, "hit_messages"))
 
 
 def csv_rows(spark: SparkSession, root: str) -> DataFrame:

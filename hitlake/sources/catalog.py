@@ -64,6 +64,23 @@ def stream_table(spark: SparkSession, root: str, name: str, **options: str) -> D
     return file_stream(spark, path, spark.read.parquet(path).schema, **options)
 
 
+def spread(df: DataFrame, reference: DataFrame | None = None) -> DataFrame:
+    """Round-robin a narrow scan over the session's cores.
+
+    A table stored as a few large row groups is read by a few tasks, and a
+    costly per-row step after it (JSON parsing, typing) would then run on a
+    few cores. When the scan of ``reference`` (``df`` itself in batch, the
+    same table read in batch for a stream) yields fewer partitions than the
+    default parallelism, ``df`` is repartitioned to it. A wide scan, the
+    normal case for a large table, is left alone and costs no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    source = df if reference is None else reference
+    if source.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

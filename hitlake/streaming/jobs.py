@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hitlake.plans.ingest import ingest
 from hitlake.plans.jobs import country_remap
 from hitlake.schema import LAKE_COLUMNS
-from hitlake.sources.catalog import run_dir, table_path
+from hitlake.sources.catalog import read_table, run_dir, spread, table_path
 from hitlake.sources.lake import append_lake, read_lake
 from hitlake.sources.topic import read_messages
 from hitlake.streaming import live
@@ -26,8 +26,13 @@ from hitlake.streaming.runner import AVAILABLE_NOW, await_all, read_snapshot, st
 
 
 def topic_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The recorded topic ``hit_messages`` of ``root``, replayed as a stream."""
-    return read_messages(spark, "parquet", path=table_path(root, "hit_messages"))
+    """The recorded topic ``hit_messages`` of ``root``, replayed as a stream.
+
+    Decoding costs far more than reading, so a topic stored as a few row
+    groups is spread over the cores before it is parsed.
+    """
+    stream = read_messages(spark, "parquet", path=table_path(root, "hit_messages"))
+    return spread(stream, read_table(spark, root, "hit_messages"))
 
 
 def lake_stream(spark: SparkSession, root: str) -> DataFrame:
