@@ -149,6 +149,10 @@ def fill_null_strings(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.fill_null_strings(lake(spark, root))
 
 
+def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_traffic(lake(spark, root))
+
+
 def approx_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.traffic_totals_approx(lake(spark, root))
 

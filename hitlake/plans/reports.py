@@ -324,3 +324,22 @@ def unique_viewers_by_product_approx(df: DataFrame) -> DataFrame:
 def top_products_by_visitors_approx(df: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest estimated distinct visitors."""
     return top_k(unique_viewers_by_product_approx(df), "unique_view_count", k, PRODUCT)
+
+
+def hit_day(time_col: str = "time"):
+    """The UTC calendar day of a hit time, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(time_col)) / F.lit(86400)).cast("int"))
+
+
+def daily_traffic(df: DataFrame) -> DataFrame:
+    """Hits and distinct non-NULL visitors per UTC day of the hit time, days in order, NULL last."""
+    daily = df.select(hit_day().alias("day"), VISITOR).groupBy("day").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct(F.col(VISITOR)).alias("unique_visitors"))
+    return daily.orderBy(F.col("day").asc_nulls_last())
+
+
+DAILY_TRAFFIC_SQL = """
+SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS hits,
+       count(DISTINCT fullVisitorId) AS unique_visitors
+FROM session_lake GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

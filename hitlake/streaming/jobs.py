@@ -137,6 +137,12 @@ def live_unique_viewers_by_product(spark: SparkSession, root: str) -> DataFrame:
     return _live(spark, root, live.live_unique_viewers_by_product)
 
 
+def live_hourly_traffic(spark: SparkSession, root: str, delay: str = "6 hours") -> DataFrame:
+    """Closed hours of traffic, appended as the watermark passes them."""
+    out = live.hourly_traffic(lake_stream(spark, root), delay)
+    return _run_append(out, "hourly-traffic", spark).orderBy("hour_start")
+
+
 def start_live_reports(spark: SparkSession, root: str) -> DataFrame:
     """Start the four headline live reports together and wait for them.
 

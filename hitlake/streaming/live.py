@@ -119,6 +119,24 @@ def live_top_products_by_visitors(stream: DataFrame, k: int = 5) -> LiveReport:
                       (F.col("unique_view_count").desc(), F.col(PRODUCT).asc_nulls_last()))
 
 
+def hourly_traffic(stream: DataFrame, delay: str = "6 hours", rsd: float = 0.01) -> DataFrame:
+    """Hits and estimated distinct visitors per hour of hit time, each hour emitted once it closes.
+
+    An append-mode windowed aggregate: the watermark trails the latest hit
+    time by ``delay``, an hour is written when the watermark passes its end
+    and then leaves the state, so state holds only open hours. Hits later
+    than the watermark, and hits without a time, are not counted. Distinct
+    visitors use a fixed-size sketch per hour.
+    """
+    hourly = (stream.select("time", VISITOR).where(F.col("time").isNotNull())
+              .withWatermark("time", delay)
+              .groupBy(F.window("time", "1 hour"))
+              .agg(F.count(F.lit(1)).alias("hits"),
+                   F.approx_count_distinct(F.col(VISITOR), rsd).cast("long").alias("unique_visitors")))
+    return hourly.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
+                         "hits", "unique_visitors")
+
+
 # The four headline live reports, started together.
 LIVE_REPORTS: dict[str, Callable[[DataFrame], LiveReport]] = {
     "live_traffic_totals": live_traffic_totals,

@@ -13,18 +13,29 @@ from hitlake.streaming.live import LiveReport
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def _snapshot_writer(report: LiveReport, path: str):
+# Rows of a finished report printed per batch when echoing; reports are small.
+ECHO_ROWS = 20
+
+
+def _snapshot_writer(report: LiveReport, path: str, echo: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        report.finish(batch).write.mode("overwrite").parquet(path)
+        finished = report.finish(batch)
+        finished.write.mode("overwrite").parquet(path)
+        if echo:
+            print(f"{report.name}, batch {batch_id}")
+            finished.show(ECHO_ROWS, truncate=False)
 
     return write
 
 
 def start_report(report: LiveReport, snapshot: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Start one live report: complete-mode state, finished into ``snapshot`` after each batch."""
+                 trigger: dict | None = None, echo: bool = False) -> StreamingQuery:
+    """Start one live report: complete-mode state, finished into ``snapshot`` after each batch.
+
+    With ``echo`` the finished result is also printed after each batch.
+    """
     return (report.state.writeStream.outputMode("complete")
-            .foreachBatch(_snapshot_writer(report, snapshot))
+            .foreachBatch(_snapshot_writer(report, snapshot, echo))
             .option("checkpointLocation", checkpoint)
             .queryName(f"{report.name}-{checkpoint.rstrip('/').rsplit('/', 1)[-1]}")
             .trigger(**(trigger or AVAILABLE_NOW))
@@ -32,9 +43,9 @@ def start_report(report: LiveReport, snapshot: str, checkpoint: str,
 
 
 def start_reports(reports: Iterable[LiveReport], root: str,
-                  trigger: dict | None = None) -> dict[str, StreamingQuery]:
+                  trigger: dict | None = None, echo: bool = False) -> dict[str, StreamingQuery]:
     """Start every report before waiting on any; each gets its own checkpoint and snapshot."""
-    return {r.name: start_report(r, f"{root}/{r.name}/snapshot", f"{root}/{r.name}/checkpoint", trigger)
+    return {r.name: start_report(r, f"{root}/{r.name}/snapshot", f"{root}/{r.name}/checkpoint", trigger, echo)
             for r in reports}
 
 

@@ -110,3 +110,17 @@ def test_estimated_top_products(spark, sf001):
     names = {r[0] for r in top}
     assert all(exact[n] >= 0.9 * k for n in names)
     assert all(n in names for n, e in exact.items() if e > 1.1 * k)
+
+
+def test_daily_traffic_matches_sql(spark, odd):
+    got = spark_rows(jobs.daily_traffic(spark, odd))
+    assert got == duck_rows(duck(odd), reports.DAILY_TRAFFIC_SQL)
+
+
+def test_daily_traffic_ignores_session_time_zone(spark, sf0001):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        tokyo = spark_rows(jobs.daily_traffic(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert tokyo == spark_rows(jobs.daily_traffic(spark, sf0001))

@@ -171,3 +171,21 @@ def test_dedup_within_watermark_is_bounded_between(spark, odd, scratch):
     n = spark.read.parquet(f"{scratch}/out").count()
     distinct = msgs.select("value").distinct().count()
     assert distinct <= n <= msgs.count()
+
+
+def test_hourly_traffic_counts_closed_hours(spark, scratch):
+    import datetime as dt
+
+    # Made-up hits: two in the 10:00 hour, one at 11:30, one at 20:00 that closes both.
+    rows = [("a", dt.datetime(2025, 3, 1, 10, 5)), ("b", dt.datetime(2025, 3, 1, 10, 55)),
+            ("a", dt.datetime(2025, 3, 1, 11, 30)), ("c", dt.datetime(2025, 3, 1, 20, 0)),
+            ("d", None)]
+    for i, chunk in enumerate((rows[:3], rows[3:])):
+        spark.createDataFrame(chunk, "fullVisitorId string, time timestamp").coalesce(1) \
+            .write.parquet(f"{scratch}/in/f{i}")
+    stream = read_lake(spark, f"{scratch}/in", streaming=True, recursiveFileLookup="true", **ONE_FILE)
+    for _ in range(2):
+        await_all([append_lake(live.hourly_traffic(stream.select("fullVisitorId", "time"), "1 hour"),
+                               f"{scratch}/out", f"{scratch}/ck")])
+    got = sorted((r.hour_start.hour, r.hits, r.unique_visitors) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [(10, 2, 2), (11, 1, 1)]
