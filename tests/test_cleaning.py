@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brute import norm, parse
-from conftest import data_dir
+from datadirs import data_dir
 from hitlake.functions import parsing
 from hitlake.operators import cleaning
 from hitlake.plans import jobs

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import clean, conform, decode, is_placeholder, norm
-from conftest import data_dir
+from datadirs import data_dir
 from hitlake.operators.messages import decode_messages, encode_messages
 from hitlake.plans import jobs
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, TYPED_FIELDS

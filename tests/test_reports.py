@@ -40,7 +40,7 @@ CASES = [
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql(spark, root_name, job, sql, ordered):
-    from conftest import data_dir
+    from datadirs import data_dir
 
     root = data_dir(root_name)
     got = spark_rows(job(spark, root))
