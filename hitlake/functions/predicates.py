@@ -26,3 +26,27 @@ def has_value(columns: Iterable[tuple[Column, bool]], token: str | None) -> Colu
     """
     tests = [~is_blank_or_token(c, token) if is_text else c.isNotNull() for c, is_text in columns]
     return reduce(lambda a, b: a | b, tests, F.lit(False))
+
+
+def sql_identifier(name: str) -> str:
+    """``name`` quoted for Spark SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def has_value_sql(columns: Iterable[tuple[str, bool]], token: str | None, prefix: str = "") -> str:
+    """The test of ``has_value`` as one SQL expression over ``prefix`` + column names.
+
+    Built as text so the whole predicate reaches the JVM in one call; a
+    Column tree of the same test over 30-odd columns takes a thousand calls.
+    """
+    blanks = "''" if token is None else f"'', {sql_string(token)}"
+    tests = []
+    for name, is_text in columns:
+        ref = prefix + sql_identifier(name)
+        tests.append(f"coalesce({ref}, '') NOT IN ({blanks})" if is_text else f"{ref} IS NOT NULL")
+    return " OR ".join(tests) if tests else "false"

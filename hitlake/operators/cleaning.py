@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.functions.predicates import has_value
+from hitlake.functions.predicates import has_value_sql, sql_identifier
 from hitlake.schema import FIELD_NAMES, MINUTES_COLUMN, PLACEHOLDER
 
 # A mapping table at most this many rows is compiled into a literal map
@@ -48,12 +48,9 @@ def drop_placeholder_rows(df: DataFrame, token: str | None = PLACEHOLDER,
     """
     tested = list(columns) if columns is not None else [c for c in df.columns if c in FIELD_NAMES]
     kinds = dict(df.dtypes)
-    row = F.struct(*[F.col(c) for c in df.columns])
-
-    def keep(r: Column) -> Column:
-        return has_value([(r[c], kinds[c] == "string") for c in tested], token)
-
-    return df.select(F.inline(F.filter(F.array(row), keep)))
+    row = ", ".join(sql_identifier(c) for c in df.columns)
+    keep = has_value_sql([(c, kinds[c] == "string") for c in tested], token, prefix="r.")
+    return df.select(F.expr(f"inline(filter(array(struct({row})), r -> {keep}))"))
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:

@@ -181,3 +181,10 @@ def test_fill_null_strings_job_is_idempotent(spark, odd):
     assert once.count() == lake.count()
     strings = [n for n, k in lake.dtypes if k == "string"]
     assert once.where(" OR ".join(f"`{c}` IS NULL" for c in strings)).count() == 0
+
+
+def test_drop_placeholder_rows_quotes_names_and_token(spark):
+    rows = [("it's", None), ("x", None), (None, 1.0), ("it's", None)]
+    df = spark.createDataFrame(rows, "`odd name` string, `n.v` double")
+    kept = cleaning.drop_placeholder_rows(df, token="it's", columns=["odd name", "n.v"]).collect()
+    assert [tuple(r) for r in kept] == [("x", None), (None, 1.0)]
