@@ -131,6 +131,7 @@ def test_with_minutes(spark):
 
 
 def test_keep_first_earliest_and_null_keys(spark):
+    # Made-up hits: a later and an earlier one per visit, NULL keys, a tie on time.
     rows = [("v", 1, dt.datetime(2025, 3, 1, 10), "b"), ("v", 1, dt.datetime(2025, 3, 1, 9), "c"),
             (None, None, None, "z"), (None, None, dt.datetime(2025, 3, 2), "y"),
             ("w", 2, dt.datetime(2025, 3, 1), "b"), ("w", 2, dt.datetime(2025, 3, 1), "a")]

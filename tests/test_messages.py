@@ -152,3 +152,12 @@ def test_round_trip_encode_decode(spark, odd):
     back = dec.drop("is_corrupt")
     assert back.exceptAll(lake.select("export_file", "record_no", *FIELD_NAMES)).count() == 0
     assert dec.where("is_corrupt").count() == 0
+
+
+def test_ingest_dedup_by_message_columns(spark, odd):
+    from hitlake.plans.ingest import ingest
+
+    msgs = spark.read.parquet(f"{odd}/hit_messages.parquet")
+    doubled = msgs.unionByName(msgs)
+    once = ingest(doubled, dedup=["partition", "offset"], keep=("partition", "offset"))
+    assert once.count() == ingest(msgs, keep=("partition", "offset")).count()

@@ -66,6 +66,7 @@ def test_headline_schemas(spark, sf0001):
 
 
 def test_traffic_totals_small_cases(spark):
+    # Made-up visitor ids for the test, one NULL.
     schema = "fullVisitorId string"
     rows = [("9000000000000000001",), ("9000000000000000002",), (None,)]
     r = reports.traffic_totals(spark.createDataFrame(rows, schema)).collect()[0]
@@ -75,6 +76,7 @@ def test_traffic_totals_small_cases(spark):
 
 
 def test_rank_keeps_ties(spark):
+    # Made-up products with view counts that tie at the fifth rank.
     counts = [9, 8, 7, 6, 5, 5, 4]
     rows = [(f"p{i}", "PAGE", "v") for i, n in enumerate(counts) for _ in range(n)]
     df = spark.createDataFrame(rows, "v2ProductName string, type string, fullVisitorId string")
@@ -83,6 +85,7 @@ def test_rank_keeps_ties(spark):
 
 
 def test_null_visitor_counts_once_per_product(spark):
+    # Made-up page hits: one visitor three times, a NULL visitor twice.
     rows = [("a", "x", "PAGE")] * 3 + [(None, "x", "PAGE")] * 2
     df = spark.createDataFrame(rows, "fullVisitorId string, v2ProductName string, type string")
     assert reports.top_products_by_visitors(df).collect()[0]["unique_view_count"] == 2
