@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hitlake.operators import cleaning, messages, relational
 from hitlake.plans import audit, ingest, reports
-from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS
+from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, STRING_FIELDS
 from hitlake.sources.catalog import read_table, run_dir, spread
 from hitlake.sources.lake import read_lake
 from hitlake.sources.topic import publish_messages
@@ -149,6 +149,10 @@ def fill_null_strings(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.fill_null_strings(lake(spark, root))
 
 
+FILL_NULL_STRINGS_SQL = "SELECT " + ", ".join(
+    f"coalesce({c}, '') AS {c}" if c in STRING_FIELDS else c for c in LAKE_COLUMNS) + " FROM session_lake"
+
+
 def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_traffic(lake(spark, root))
 
@@ -179,20 +183,45 @@ def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.blank_to_null(csv_rows(spark, root), FIELD_NAMES)
 
 
+BLANK_TO_NULL_SQL = "SELECT export_file, record_no, " + ", ".join(
+    f"nullif({c}, '') AS {c}" for c in FIELD_NAMES) + " FROM hit_csv_rows"
+
+
 def drop_placeholder_rows(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.drop_placeholder_rows(csv_rows(spark, root), columns=FIELD_NAMES)
 
 
+DROP_PLACEHOLDER_ROWS_SQL = ("SELECT export_file, record_no, " + ", ".join(FIELD_NAMES)
+                             + " FROM hit_csv_rows WHERE "
+                             + " OR ".join(f"coalesce({c}, '') NOT IN ('', 'None')" for c in FIELD_NAMES))
+
+
 def remap_country(spark: SparkSession, root: str) -> DataFrame:
     rows = csv_rows(spark, root).select(*CSV_KEYS, "country")
     return cleaning.remap_values(rows, "country", country_remap(spark, root))
 
 
+REMAP_COUNTRY_SQL = """
+SELECT r.export_file, r.record_no, CASE WHEN m.from_country IS NOT NULL THEN m.to_country ELSE r.country END AS country
+FROM hit_csv_rows r LEFT JOIN country_remap m ON r.country = m.from_country
+"""
+
+
 def add_minutes_on_site(spark: SparkSession, root: str) -> DataFrame:
     rows = messages.conform_types(csv_rows(spark, root).select(*CSV_KEYS, "timeOnSite"))
     return cleaning.with_minutes(rows)
 
 
+# timeOnSite typed as a double: the text without surrounding white space, if it
+# is a decimal number or NaN/Infinity; then divided by 60.
+_SECONDS = "trim(timeOnSite, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
+_SECONDS_DOUBLE = (f"CASE WHEN regexp_full_match({_SECONDS}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+                   f" OR regexp_full_match(lower({_SECONDS}), '[+-]?(nan|inf|infinity)')"
+                   f" THEN CAST({_SECONDS} AS DOUBLE) END")
+ADD_MINUTES_ON_SITE_SQL = (f"SELECT export_file, record_no, {_SECONDS_DOUBLE} AS timeOnSite, "
+                           f"{_SECONDS_DOUBLE} / 60 AS timeOnSiteMinute FROM hit_csv_rows")
+
+
 # Operators and audits over topic messages.
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:

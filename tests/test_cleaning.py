@@ -189,3 +189,18 @@ def test_drop_placeholder_rows_quotes_names_and_token(spark):
     df = spark.createDataFrame(rows, "`odd name` string, `n.v` double")
     kept = cleaning.drop_placeholder_rows(df, token="it's", columns=["odd name", "n.v"]).collect()
     assert [tuple(r) for r in kept] == [("x", None), (None, 1.0)]
+
+
+@pytest.mark.parametrize("root_name", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", [
+    (jobs.blank_to_null, jobs.BLANK_TO_NULL_SQL),
+    (jobs.drop_placeholder_rows, jobs.DROP_PLACEHOLDER_ROWS_SQL),
+    (jobs.remap_country, jobs.REMAP_COUNTRY_SQL),
+    (jobs.add_minutes_on_site, jobs.ADD_MINUTES_ON_SITE_SQL),
+    (jobs.fill_null_strings, jobs.FILL_NULL_STRINGS_SQL),
+], ids=["blank_to_null", "drop_placeholder_rows", "remap_country", "add_minutes_on_site", "fill_null_strings"])
+def test_record_jobs_match_sql(spark, root_name, job, sql):
+    from oracle import assert_same_multiset, duck, duck_rows, spark_rows
+
+    root = data_dir(root_name)
+    assert_same_multiset(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
