@@ -216,8 +216,10 @@ def add_minutes_on_site(spark: SparkSession, root: str) -> DataFrame:
 # is a decimal number or NaN/Infinity; then divided by 60.
 _SECONDS = "trim(timeOnSite, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 _SECONDS_DOUBLE = (f"CASE WHEN regexp_full_match({_SECONDS}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')"
-                   f" OR regexp_full_match(lower({_SECONDS}), '[+-]?(nan|inf|infinity)')"
-                   f" THEN CAST({_SECONDS} AS DOUBLE) END")
+                   f" THEN CAST({_SECONDS} AS DOUBLE)"
+                   f" WHEN regexp_full_match(lower({_SECONDS}), '[+-]?nan') THEN CAST('NaN' AS DOUBLE)"
+                   f" WHEN regexp_full_match(lower({_SECONDS}), '[+]?infinity') THEN CAST('Infinity' AS DOUBLE)"
+                   f" WHEN lower({_SECONDS}) = '-infinity' THEN CAST('-Infinity' AS DOUBLE) END")
 ADD_MINUTES_ON_SITE_SQL = (f"SELECT export_file, record_no, {_SECONDS_DOUBLE} AS timeOnSite, "
                            f"{_SECONDS_DOUBLE} / 60 AS timeOnSiteMinute FROM hit_csv_rows")
 

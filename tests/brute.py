@@ -16,7 +16,7 @@ from hitlake.schema import FIELD_NAMES, FIELD_TYPES, STRING_FIELDS
 WS = " \t\n\r\f\v"
 INT_RE = re.compile(r"[+-]?[0-9]+")
 DEC_RE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-SPECIAL_RE = re.compile(r"[+-]?(nan|inf|infinity)", re.I)
+SPECIAL_RE = re.compile(r"[+-]?(nan|infinity)", re.I)
 TIME_RE = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]+))?Z?")
 LIMITS = {"int": 2**31, "bigint": 2**63}
 

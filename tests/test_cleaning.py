@@ -40,15 +40,16 @@ def test_parse_bigint(spark, text, want):
 @pytest.mark.parametrize("text,want", [
     ("3.5", 3.5), ("1e3", 1000.0), (" 7 ", 7.0), (".5", 0.5), ("5.", 5.0), ("-2E-2", -0.02),
     ("1.5d", None), ("0x10", None), ("n/a", None), ("-", None), ("1_000", None), ("", None),
-    ("Infinity", float("inf")), ("-infinity", float("-inf")),
+    ("Infinity", float("inf")), ("-infinity", float("-inf")), ("+INFINITY", float("inf")), ("inf", None),
+    ("nanx", None),
 ])
 def test_parse_double(spark, text, want):
     assert _one(spark, parsing.parse_double, text) == want
 
 
 def test_parse_double_nan(spark):
-    assert str(_one(spark, parsing.parse_double, "nan")) == "nan"
-    assert str(_one(spark, parsing.parse_double, "NaN")) == "nan"
+    for text in ("nan", "NaN", "-nan", "+NaN", " NAN "):
+        assert str(_one(spark, parsing.parse_double, text)) == "nan"
 
 
 @pytest.mark.parametrize("text,want", [
