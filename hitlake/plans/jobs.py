@@ -157,6 +157,10 @@ def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
     return reports.daily_traffic(lake(spark, root))
 
 
+def ecommerce_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ecommerce_funnel(lake(spark, root))
+
+
 def approx_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.traffic_totals_approx(lake(spark, root))
 

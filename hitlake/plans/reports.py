@@ -343,3 +343,23 @@ SELECT CAST(timezone('UTC', time) AS DATE) AS day, count(*) AS hits,
        count(DISTINCT fullVisitorId) AS unique_visitors
 FROM session_lake GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def ecommerce_funnel(df: DataFrame) -> DataFrame:
+    """Hits and distinct visits per e-commerce action type, action types in order, NULL last.
+
+    A visit is a (visitor, visitId) pair with both present; the count shows
+    how many visits reach each step (product view, add to cart, checkout,
+    purchase, ...).
+    """
+    funnel = df.groupBy("eCommerceAction_type").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_distinct(F.col(VISITOR), F.col("visitId")).alias("visits"))
+    return funnel.orderBy(F.col("eCommerceAction_type").asc_nulls_last())
+
+
+ECOMMERCE_FUNNEL_SQL = """
+SELECT eCommerceAction_type, count(*) AS hits,
+       count(DISTINCT CASE WHEN fullVisitorId IS NOT NULL AND visitId IS NOT NULL
+                           THEN fullVisitorId || '#' || CAST(visitId AS VARCHAR) END) AS visits
+FROM session_lake GROUP BY eCommerceAction_type ORDER BY eCommerceAction_type NULLS LAST
+"""

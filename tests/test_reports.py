@@ -34,6 +34,8 @@ CASES = [
     (jobs.first_hit_per_visit, reports.FIRST_HIT_PER_VISIT_SQL, False),
     (jobs.read_lake_snapshot, reports.LAKE_ROWS_SQL, False),
     (jobs.page_hits, reports.PAGE_HITS_SQL, False),
+    (jobs.daily_traffic, reports.DAILY_TRAFFIC_SQL, True),
+    (jobs.ecommerce_funnel, reports.ECOMMERCE_FUNNEL_SQL, True),
 ]
 
 
