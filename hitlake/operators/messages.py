@@ -12,6 +12,8 @@ from hitlake.functions.parsing import parse_typed
 from hitlake.schema import FIELD_NAMES, FIELD_TYPES, TEXT_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
+# White space JSON allows around values.
+JSON_SPACE = " \t\n\r"
 CORRUPT_FLAG = "is_corrupt"
 
 # Options for writing JSON: keep NULL fields as null, and write instants as
@@ -57,10 +59,14 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("partition", "offset")
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     wire = T.StructType(list(text_schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
-    parsed = F.from_json(_payload_text(F.col(value)), wire,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    once = df.select(*[F.col(k) for k in keep], F.inline(F.array(F.struct(parsed.alias("_m")))))
-    corrupt = F.col("_m").isNull() | F.col(f"_m.{CORRUPT_COLUMN}").isNotNull()
+    text = _payload_text(F.col(value))
+    parsed = F.from_json(text, wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    # Spark's reader stops after the first JSON value; text after the closing
+    # brace makes the payload invalid, so an object must also end the text.
+    closed = F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
+    once = df.select(*[F.col(k) for k in keep],
+                     F.inline(F.array(F.struct(parsed.alias("_m"), closed.alias("_closed")))))
+    corrupt = F.col("_m").isNull() | F.col(f"_m.{CORRUPT_COLUMN}").isNotNull() | ~F.col("_closed")
     fields = [F.when(~corrupt, F.col(f"_m.`{f.name}`")).alias(f.name) for f in text_schema.fields]
     return once.select(*[F.col(k) for k in keep], corrupt.alias(CORRUPT_FLAG), *fields)
 
