@@ -41,12 +41,23 @@ def _count(name: str) -> F.Column:
 
 
 def live_traffic_totals(stream: DataFrame) -> LiveReport:
-    """All-history hits and distinct non-NULL visitors; state is one count per visitor."""
-    state = stream.select(VISITOR).groupBy(VISITOR).agg(_count("hits"))
+    """All-history hits and distinct non-NULL visitors, emitted as one row per trigger.
+
+    Two branches of the same stream meet in one global aggregate: every hit
+    counts one, and each visitor passes a deduplication once, the first time
+    it is seen. State is the set of seen visitors plus a single aggregate
+    row, and each trigger emits that one row, however many visitors exist.
+    """
+    hits = stream.select(F.lit(1).cast("long").alias("hit"), F.lit(None).cast("string").alias(VISITOR))
+    firsts = (stream.select(VISITOR).where(F.col(VISITOR).isNotNull()).dropDuplicates([VISITOR])
+              .select(F.lit(0).cast("long").alias("hit"), VISITOR))
+    state = hits.unionByName(firsts).groupBy().agg(F.sum("hit").alias("product_views"),
+                                                   F.count(F.col(VISITOR)).alias("unique_visitors"))
 
     def finish(b: DataFrame) -> DataFrame:
-        return b.agg(F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("product_views"),
-                     F.count(F.col(VISITOR)).alias("unique_visitors"))
+        # The aggregate holds at most one row; over no rows at all the totals are 0 and 0.
+        return b.agg(F.coalesce(F.max("product_views"), F.lit(0)).cast("long").alias("product_views"),
+                     F.coalesce(F.max("unique_visitors"), F.lit(0)).cast("long").alias("unique_visitors"))
 
     return LiveReport("live_traffic_totals", state, finish)
 
