@@ -67,3 +67,14 @@ def test_backfill_cleans_like_messages(spark, scratch):
     assert Counter(tuple(norm(x) for x in r) for r in got) == want
     countries = {r["country"] for r in got}
     assert "Netherlands" in countries and "The Netherlands" in countries and "Holland" not in countries
+
+
+def test_read_csv_record_of_one_empty_cell(spark, scratch):
+    os.makedirs(f"{scratch}/one")
+    with open(f"{scratch}/one/a.csv", "w", newline="") as f:
+        w = csv.writer(f, lineterminator="\n")
+        w.writerow(["x", "y"])
+        w.writerow([""])
+        w.writerow(["", ""])
+    got = [tuple(r) for r in read_csv(spark, f"{scratch}/one").collect()]
+    assert got == [("", None), ("", "")]
