@@ -71,11 +71,14 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("partition", "offset")
     return once.select(*[F.col(k) for k in keep], corrupt.alias(CORRUPT_FLAG), *fields)
 
 
-def conform_types(df: DataFrame, types: dict[str, T.DataType] | None = None) -> DataFrame:
+def conform_types(df: DataFrame, types: dict[str, T.DataType] | T.StructType | None = None) -> DataFrame:
     """Give each hit field its declared type; text that does not fit becomes NULL.
 
-    Columns that are not hit fields pass through unchanged, in place.
+    ``types`` maps field names to types, or is a schema; it defaults to the
+    hit schema. Other columns pass through unchanged, in place.
     """
+    if isinstance(types, T.StructType):
+        types = {f.name: f.dataType for f in types.fields}
     types = types or FIELD_TYPES
     return df.select(*[parse_typed(F.col(c), types[c]).alias(c) if c in types else F.col(c)
                        for c in df.columns])

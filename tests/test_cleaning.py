@@ -205,3 +205,21 @@ def test_record_jobs_match_sql(spark, root_name, job, sql):
 
     root = data_dir(root_name)
     assert_same_multiset(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
+
+
+def test_conform_types_takes_a_schema(spark):
+    from pyspark.sql import types as T
+
+    from hitlake.operators.messages import conform_types
+
+    df = spark.createDataFrame([("12", "x", "2025-03-01")], "pageviews string, city string, date string")
+    schema = T.StructType([T.StructField("pageviews", T.IntegerType()), T.StructField("date", T.DateType())])
+    r = conform_types(df, schema).collect()[0]
+    assert (r.pageviews, r.city, r.date) == (12, "x", dt.date(2025, 3, 1))
+
+
+def test_page_hits_is_exact(spark):
+    from hitlake.operators.relational import page_hits
+
+    df = spark.createDataFrame([("PAGE",), ("page",), (None,), ("PAGE ",)], "type string")
+    assert [r.type for r in page_hits(df).collect()] == ["PAGE"]
