@@ -33,9 +33,13 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` names a folder, asked of the Hadoop file system that serves it."""
+    """Whether ``path`` names a folder, asked of the Hadoop file system that serves it.
+
+    A path that does not exist counts as a folder, so streaming it fails
+    with Spark's own message about the missing path.
+    """
     hpath, fs = _hadoop_path(spark, path)
-    return bool(fs.getFileStatus(hpath).isDirectory())
+    return not fs.exists(hpath) or bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,16 @@ ECHO_ROWS = 20
 def _snapshot_writer(report: LiveReport, path: str, echo: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
         finished = report.finish(batch)
-        finished.write.mode("overwrite").parquet(path)
-        if echo:
+        if not echo:
+            finished.write.mode("overwrite").parquet(path)
+            return
+        finished.persist()
+        try:
+            finished.write.mode("overwrite").parquet(path)
             print(f"{report.name}, batch {batch_id}")
             finished.show(ECHO_ROWS, truncate=False)
+        finally:
+            finished.unpersist()
 
     return write
 
@@ -37,7 +44,7 @@ def start_report(report: LiveReport, snapshot: str, checkpoint: str,
     return (report.state.writeStream.outputMode("complete")
             .foreachBatch(_snapshot_writer(report, snapshot, echo))
             .option("checkpointLocation", checkpoint)
-            .queryName(f"{report.name}-{checkpoint.rstrip('/').rsplit('/', 1)[-1]}")
+            .queryName(f"{report.name}-{uuid.uuid4().hex[:8]}")
             .trigger(**(trigger or AVAILABLE_NOW))
             .start())
 

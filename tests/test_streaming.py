@@ -189,3 +189,20 @@ def test_hourly_traffic_counts_closed_hours(spark, scratch):
                                f"{scratch}/out", f"{scratch}/ck")])
     got = sorted((r.hour_start.hour, r.hits, r.unique_visitors) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [(10, 2, 2), (11, 1, 1)]
+
+
+def test_live_report_echo_and_empty_folder(spark, scratch, lake_parts, capsys):
+    import os
+
+    lake, parts = lake_parts
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+    rep = live.live_hits_by_channel(_lake_stream(spark, inbox))
+    await_all([start_report(rep, f"{scratch}/snap", f"{scratch}/ck", echo=True)])
+    assert read_snapshot(spark, rep, f"{scratch}/snap").count() == 0
+    _stage(spark, parts, inbox, 3)
+    await_all([start_report(live.live_hits_by_channel(_lake_stream(spark, inbox)), f"{scratch}/snap",
+                            f"{scratch}/ck", echo=True)])
+    assert "live_hits_by_channel, batch" in capsys.readouterr().out
+    assert_same_multiset(spark_rows(read_snapshot(spark, rep, f"{scratch}/snap")),
+                         spark_rows(reports.hits_by_channel(lake)))
