@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlake.operators.messages import encode_messages
@@ -71,8 +71,7 @@ def headline_reports(lake: DataFrame) -> DataFrame:
     totals report gives two rows, one per measure.
     """
     def long(df: DataFrame, name: str, label: str, value: str, order) -> DataFrame:
-        from pyspark.sql import Window
-
+        # Each report has a handful of rows, so numbering them in one partition is cheap.
         w = Window.orderBy(*order)
         return df.select(F.lit(name).alias("report"), F.row_number().over(w).alias("position"),
                          F.col(label).cast("string").alias("label"), F.col(value).cast("long").alias("value"))
