@@ -53,6 +53,10 @@ def read_topic_messages(spark: SparkSession, root: str) -> DataFrame:
     return out.select("partition", "offset", "timestamp", "timestampType", "topic", "key", "value")
 
 
+TOPIC_MESSAGES_SQL = ('SELECT "partition", "offset", "timestamp", "timestampType", topic, "key", "value" '
+                      "FROM hit_messages")
+
+
 def tail_lake_stream(spark: SparkSession, root: str) -> DataFrame:
     """Every lake row once, repeats kept, through a checkpointed stream."""
     return _run_append(lake_stream(spark, root), "lake-tail", spark).select(*LAKE_COLUMNS)
