@@ -206,3 +206,19 @@ def test_live_report_echo_and_empty_folder(spark, scratch, lake_parts, capsys):
     assert "live_hits_by_channel, batch" in capsys.readouterr().out
     assert_same_multiset(spark_rows(read_snapshot(spark, rep, f"{scratch}/snap")),
                          spark_rows(reports.hits_by_channel(lake)))
+
+
+def test_text_topic_replay(spark, scratch):
+    import os
+
+    from hitlake.schema import MESSAGE_SCHEMA
+
+    # Made-up payloads for the test, one per line; the second is cut off.
+    os.makedirs(f"{scratch}/lines")
+    with open(f"{scratch}/lines/part-0.txt", "w", encoding="utf-8") as f:
+        f.write('{"fullVisitorId": "1", "type": "PAGE"}\n{"fullVisitorId": "2", "ty\n')
+    stream = read_messages(spark, "text", path=f"{scratch}/lines")
+    assert [f.name for f in stream.schema.fields] == [f.name for f in MESSAGE_SCHEMA.fields]
+    await_all([append_lake(ingest(stream), f"{scratch}/lake", f"{scratch}/ck")])
+    rows = read_lake(spark, f"{scratch}/lake").collect()
+    assert [(r.fullVisitorId, r.type) for r in rows] == [("1", "PAGE")]
