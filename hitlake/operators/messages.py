@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlake.functions.parsing import parse_typed
-from hitlake.schema import FIELD_NAMES, FIELD_TYPES, TEXT_SCHEMA
+from hitlake.schema import FIELD_TYPES, TEXT_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
 # White space JSON allows around values.
@@ -100,5 +100,5 @@ def decoded_hits(df: DataFrame, keep: Sequence[str] = ("partition", "offset")) -
     return conform_types(decode_messages(df, keep=keep))
 
 
-__all__ = ["CORRUPT_FLAG", "FIELD_NAMES", "conform_types", "decode_messages", "decoded_hits",
-           "encode_messages", "value_digest"]
+__all__ = ["CORRUPT_FLAG", "conform_types", "decode_messages", "decoded_hits", "encode_messages",
+           "value_digest"]
