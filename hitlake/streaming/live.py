@@ -4,12 +4,13 @@ Each report is a streaming aggregation whose state holds exactly what the
 all-history answer needs (a count per group, or the distinct pairs behind a
 distinct count), plus a finishing step applied to the complete aggregate
 after every micro-batch. Columns are projected before the stateful step so
-the state holds only keys.
+the state holds only keys, and distinct keys are found in two salted stages
+so a hot visitor or product does not land on one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,30 @@ PRODUCT = "v2ProductName"
 CHANNEL = "channelGrouping"
 
 
+# Buckets a hot key's rows are split over before its final deduplication.
+SALT_BUCKETS = 8
+
+
+def distinct_keys_stream(stream: DataFrame, keys: Sequence[str], buckets: int = SALT_BUCKETS) -> DataFrame:
+    """The distinct ``keys`` rows of a stream, each emitted once, the first time it is seen.
+
+    A streaming dedup sends every row of a key to one task, so a visitor with
+    a third of all hits would put a third of each micro-batch on one core.
+    The rows are first deduplicated on the key plus a salt taken from a hash
+    of the whole row, which splits a hot key over ``buckets`` tasks; the
+    second dedup on the key alone then sees at most ``buckets`` rows per key,
+    ever. Both stages shuffle only the key columns. The price is state: up to
+    ``buckets`` entries per key in the first stage. ``buckets=1`` gives the
+    single-stage form.
+    """
+    keys = list(keys)
+    if buckets <= 1:
+        return stream.select(*keys).dropDuplicates(keys)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(buckets))
+    salted = stream.select(*keys, salt.alias("_salt")).dropDuplicates([*keys, "_salt"])
+    return salted.drop("_salt").dropDuplicates(keys)
+
+
 @dataclass(frozen=True)
 class LiveReport:
     """A streaming aggregate, its finishing step, and the order of its rows."""
@@ -49,7 +74,7 @@ def live_traffic_totals(stream: DataFrame) -> LiveReport:
     row, and each trigger emits that one row, however many visitors exist.
     """
     hits = stream.select(F.lit(1).cast("long").alias("hit"), F.lit(None).cast("string").alias(VISITOR))
-    firsts = (stream.select(VISITOR).where(F.col(VISITOR).isNotNull()).dropDuplicates([VISITOR])
+    firsts = (distinct_keys_stream(stream.where(F.col(VISITOR).isNotNull()), [VISITOR])
               .select(F.lit(0).cast("long").alias("hit"), VISITOR))
     state = hits.unionByName(firsts).groupBy().agg(F.sum("hit").alias("product_views"),
                                                    F.count(F.col(VISITOR)).alias("unique_visitors"))
@@ -63,7 +88,7 @@ def live_traffic_totals(stream: DataFrame) -> LiveReport:
 
 
 def _distinct_visitors(stream: DataFrame, by: str, name: str) -> DataFrame:
-    pairs = stream.select(by, VISITOR).dropDuplicates([by, VISITOR])
+    pairs = distinct_keys_stream(stream, [by, VISITOR])
     return pairs.groupBy(by).agg(F.count(F.col(VISITOR)).alias(name))
 
 
@@ -111,7 +136,7 @@ def live_top_products_by_views(stream: DataFrame, n: int = 5) -> LiveReport:
 
 
 def _viewers(stream: DataFrame) -> DataFrame:
-    pairs = page_hits(stream.select("type", VISITOR, PRODUCT)).dropDuplicates([VISITOR, PRODUCT])
+    pairs = distinct_keys_stream(page_hits(stream), [VISITOR, PRODUCT])
     return pairs.groupBy(PRODUCT).agg(_count("unique_view_count"))
 
 

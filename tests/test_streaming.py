@@ -222,3 +222,15 @@ def test_text_topic_replay(spark, scratch):
     await_all([append_lake(ingest(stream), f"{scratch}/lake", f"{scratch}/ck")])
     rows = read_lake(spark, f"{scratch}/lake").collect()
     assert [(r.fullVisitorId, r.type) for r in rows] == [("1", "PAGE")]
+
+
+@pytest.mark.parametrize("buckets", [1, 3])
+def test_salted_distinct_keys_equal_batch(spark, lake_parts, scratch, buckets):
+    lake, parts = lake_parts
+    inbox = f"{scratch}/inbox"
+    for upto in (1, 3):
+        _stage(spark, parts, inbox, upto)
+        keys = live.distinct_keys_stream(_lake_stream(spark, inbox), ["channelGrouping", "fullVisitorId"], buckets)
+        await_all([append_lake(keys, f"{scratch}/out", f"{scratch}/ck")])
+    got = spark_rows(spark.read.parquet(f"{scratch}/out"))
+    assert_same_multiset(got, spark_rows(lake.select("channelGrouping", "fullVisitorId").distinct()))
