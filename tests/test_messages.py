@@ -162,3 +162,35 @@ def test_ingest_dedup_by_message_columns(spark, odd):
     doubled = msgs.unionByName(msgs)
     once = ingest(doubled, dedup=["partition", "offset"], keep=("partition", "offset"))
     assert once.count() == ingest(msgs, keep=("partition", "offset")).count()
+
+
+def test_published_rows_carry_every_value(spark, odd):
+    import datetime as dt
+
+    lake = spark.read.parquet(f"{odd}/session_lake.parquet").select(*LAKE_COLUMNS).collect()
+
+    def as_json_values(r):
+        out = []
+        for c in LAKE_COLUMNS:
+            v = r[c]
+            if isinstance(v, dt.datetime):
+                v = v.replace(tzinfo=dt.timezone.utc).isoformat()
+            elif isinstance(v, dt.date):
+                v = v.isoformat()
+            out.append(norm(v))
+        return tuple(out)
+
+    def from_message(o):
+        out = []
+        for c in LAKE_COLUMNS:
+            v = o[c]
+            if c == "time" and v is not None:
+                v = dt.datetime.fromisoformat(v.replace("Z", "+00:00")).isoformat()
+            out.append(norm(float(v)) if isinstance(v, (int, float)) and not isinstance(v, bool)
+                       and c not in ("pageviews", "visitId", "productPrice", "eCommerceAction_type",
+                                     "eCommerceAction_step") else norm(v))
+        return tuple(out)
+
+    want = Counter(as_json_values(r) for r in lake)
+    got = Counter(from_message(json.loads(r["value"])) for r in jobs.publish_rows_as_messages(spark, odd).collect())
+    assert got == want
