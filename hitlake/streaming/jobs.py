@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hitlake.plans.audit import corrupt_messages
 from hitlake.plans.exports import headline_reports, publish_csv
 from hitlake.plans.ingest import ingest
 from hitlake.plans.jobs import country_remap
@@ -182,6 +183,17 @@ def start_ingest(spark: SparkSession, topic_path: str | None, country_map, lake_
     return append_lake(rows, lake_path, checkpoint, lake_format, trigger=trigger)
 
 
+def start_quarantine(spark: SparkSession, topic_path: str | None, quarantine_path: str, checkpoint: str,
+                     topic_format: str = "parquet", trigger: dict | None = None, **options: str):
+    """Start a stream that sets corrupt messages aside, unchanged, in a folder of their own.
+
+    It runs beside the ingest with its own checkpoint, so the lake is not
+    touched and each corrupt message is written once.
+    """
+    stream = read_messages(spark, topic_format, path=topic_path, **options)
+    return append_lake(corrupt_messages(stream), quarantine_path, checkpoint, trigger=trigger)
+
+
 def replay_csv_to_reports(spark: SparkSession, csv_path: str, country_map, work: str) -> DataFrame:
     """Replay CSV exports through a file-backed topic into a lake, then run the four reports."""
     publish_csv(spark, csv_path, "parquet", path=f"{work}/topic")

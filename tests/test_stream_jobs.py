@@ -6,6 +6,7 @@ import pytest
 
 from hitlake.plans import reports
 from hitlake.streaming import jobs
+from hitlake.streaming.runner import await_all
 from oracle import assert_same_multiset, duck, duck_rows, spark_rows
 
 CASES = [
@@ -51,3 +52,17 @@ def test_start_live_reports_status(spark, odd):
     assert set(rows) == {"live_traffic_totals", "live_visitors_by_channel", "live_top_products_by_views",
                          "live_top_products_by_visitors"}
     assert rows["live_traffic_totals"] == 1
+
+
+def test_quarantine_stream_beside_ingest(spark, odd, scratch):
+    from hitlake.plans import jobs as batch
+    from hitlake.sources.catalog import table_path
+
+    topic = table_path(odd, "hit_messages")
+    remap = batch.country_remap(spark, odd)
+    await_all([jobs.start_ingest(spark, topic, remap, f"{scratch}/lake", f"{scratch}/ck-ingest"),
+               jobs.start_quarantine(spark, topic, f"{scratch}/quarantine", f"{scratch}/ck-quarantine")])
+    quarantined = spark_rows(spark.read.parquet(f"{scratch}/quarantine"))
+    assert_same_multiset(quarantined, spark_rows(batch.quarantine_corrupt_messages(spark, odd)))
+    lake = spark_rows(spark.read.parquet(f"{scratch}/lake"))
+    assert_same_multiset(lake, spark_rows(batch.clean_messages_batch(spark, odd).drop("partition", "offset")))
