@@ -234,3 +234,33 @@ def test_salted_distinct_keys_equal_batch(spark, lake_parts, scratch, buckets):
         await_all([append_lake(keys, f"{scratch}/out", f"{scratch}/ck")])
     got = spark_rows(spark.read.parquet(f"{scratch}/out"))
     assert_same_multiset(got, spark_rows(lake.select("channelGrouping", "fullVisitorId").distinct()))
+
+
+def test_ingest_stopped_while_running_resumes_exactly(spark, odd, scratch):
+    import time
+
+    msgs = spark.read.parquet(f"{odd}/hit_messages.parquet")
+    bucket = F.abs(F.xxhash64("partition", "offset")) % 6
+    for i in range(6):
+        msgs.where(bucket == i).coalesce(1).write.parquet(f"{scratch}/topic/f{i}")
+    remap = {r[0]: r[1] for r in spark.read.parquet(f"{odd}/country_remap.parquet").collect()}
+
+    def start(trigger):
+        stream = read_messages(spark, "parquet", path=f"{scratch}/topic", recursiveFileLookup="true", **ONE_FILE)
+        return append_lake(ingest(stream, remap), f"{scratch}/lake", f"{scratch}/ck", trigger=trigger)
+
+    q = start({"processingTime": "0 seconds"})
+    deadline = time.time() + 120
+    while not q.recentProgress and time.time() < deadline:
+        time.sleep(0.2)
+    q.stop()
+    await_all([start({"availableNow": True})])
+    await_all([start({"availableNow": True})])
+    got = spark_rows(read_lake(spark, f"{scratch}/lake").select(*LAKE_COLUMNS))
+    want = Counter()
+    for r in msgs.collect():
+        corrupt, fields = decode(r["value"])
+        row = None if corrupt else clean(fields, remap)
+        if row is not None:
+            want[tuple(norm(row[c]) for c in LAKE_COLUMNS)] += 1
+    assert Counter(got) == want
