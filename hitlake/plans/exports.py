@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hitlake.operators.messages import encode_messages
-from hitlake.plans import reports
+from hitlake.operators import relational
 from hitlake.plans.ingest import backfill
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, TOPIC
 from hitlake.sources.csv import read_csv
@@ -69,25 +69,45 @@ def headline_reports(lake: DataFrame) -> DataFrame:
     ``position`` is the row's place in its report (1 for the totals), ``label``
     the channel or product, and ``value`` the count the report ranks by; the
     totals report gives two rows, one per measure.
+
+    All four are derived from one aggregate of hits per (channel, visitor,
+    type, product), checkpointed to the session's checkpoint folder: the
+    lake is scanned and shuffled once, the lineage is cut there, and each
+    report then works on distinct combinations instead of raw hits. Left
+    to itself the optimizer would push each report's filter and projection
+    into its own scan and read the lake once per report.
     """
+    base = lake.groupBy("channelGrouping", "fullVisitorId", "type", "v2ProductName").agg(
+        F.count(F.lit(1)).alias("hits")).checkpoint(eager=True)
+    pages = relational.page_hits(base)
+    totals = base.agg(F.coalesce(F.sum("hits"), F.lit(0)).cast("long").alias("product_views"),
+                      F.count_distinct(F.col("fullVisitorId")).alias("unique_visitors"))
+    by_channel = relational.sort_desc(
+        relational.count_unique(base, "fullVisitorId", ["channelGrouping"], "unique_visitors"), "channelGrouping")
+    views = pages.groupBy("v2ProductName").agg(F.sum("hits").cast("long").alias("product_views"))
+    top_views = relational.top_ranked(views, "product_views", 5).select(
+        "product_views", "v2ProductName", F.col("rank").cast("int").alias("rank"))
+    viewers = relational.count_rows(relational.distinct_keys(pages, ["fullVisitorId", "v2ProductName"]),
+                                    ["v2ProductName"], "unique_view_count")
+    top_viewers = relational.top_k(viewers, "unique_view_count", 5, "v2ProductName")
+
     def long(df: DataFrame, name: str, label: str, value: str, order) -> DataFrame:
         # Each report has a handful of rows, so numbering them in one partition is cheap.
         w = Window.orderBy(*order)
         return df.select(F.lit(name).alias("report"), F.row_number().over(w).alias("position"),
                          F.col(label).cast("string").alias("label"), F.col(value).cast("long").alias("value"))
 
-    totals = reports.traffic_totals(lake)
     parts = [
         totals.select(F.lit("traffic_totals").alias("report"), F.lit(1).alias("position"),
                       F.lit("product_views").alias("label"), F.col("product_views").alias("value")),
         totals.select(F.lit("traffic_totals").alias("report"), F.lit(2).alias("position"),
                       F.lit("unique_visitors").alias("label"), F.col("unique_visitors").alias("value")),
-        long(reports.visitors_by_channel(lake), "visitors_by_channel", "channelGrouping", "unique_visitors",
+        long(by_channel, "visitors_by_channel", "channelGrouping", "unique_visitors",
              [F.col("channelGrouping").desc_nulls_last()]),
-        long(reports.top_products_by_views(lake), "top_products_by_views", "v2ProductName", "product_views",
+        long(top_views, "top_products_by_views", "v2ProductName", "product_views",
              [F.col("rank"), F.col("v2ProductName").asc_nulls_last()]),
-        long(reports.top_products_by_visitors(lake), "top_products_by_visitors", "v2ProductName",
-             "unique_view_count", [F.col("unique_view_count").desc(), F.col("v2ProductName").asc_nulls_last()]),
+        long(top_viewers, "top_products_by_visitors", "v2ProductName", "unique_view_count",
+             [F.col("unique_view_count").desc(), F.col("v2ProductName").asc_nulls_last()]),
     ]
     out = parts[0]
     for p in parts[1:]:

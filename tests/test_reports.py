@@ -129,3 +129,22 @@ def test_daily_traffic_ignores_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert tokyo == spark_rows(jobs.daily_traffic(spark, sf0001))
+
+
+def test_headline_reports_equal_the_separate_reports(spark, odd):
+    from hitlake.plans.exports import headline_reports
+
+    lake = jobs.lake(spark, odd)
+    got = {}
+    for r in headline_reports(lake).collect():
+        got.setdefault(r["report"], []).append((r["position"], r["label"], r["value"]))
+    totals = reports.traffic_totals(lake).collect()[0]
+    assert sorted(got["traffic_totals"]) == [(1, "product_views", totals[0]), (2, "unique_visitors", totals[1])]
+    assert sorted(got["visitors_by_channel"]) == [
+        (i + 1, r[0], r[1]) for i, r in enumerate(reports.visitors_by_channel(lake).collect())]
+    assert sorted(got["top_products_by_views"]) == [
+        (i + 1, r[1], r[0]) for i, r in enumerate(reports.top_products_by_views(lake).collect())]
+    assert sorted(got["top_products_by_visitors"]) == [
+        (i + 1, r[0], r[1]) for i, r in enumerate(reports.top_products_by_visitors(lake).collect())]
+    plan = headline_reports(lake)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 0
