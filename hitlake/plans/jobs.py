@@ -25,125 +25,155 @@ MESSAGE_KEYS = ("partition", "offset")
 
 
 def lake(spark: SparkSession, root: str) -> DataFrame:
+    """The lake table's 33 columns."""
     return read_table(spark, root, "session_lake").select(*LAKE_COLUMNS)
 
 
 def topic(spark: SparkSession, root: str) -> DataFrame:
+    """The recorded topic, spread over the cores when its scan is narrow."""
     # Decoding costs far more than reading, so a narrow scan is spread first.
     return spread(read_table(spark, root, "hit_messages"))
 
 
 def csv_rows(spark: SparkSession, root: str) -> DataFrame:
+    """CSV export records: file, record number and the 32 cells as text."""
     return read_table(spark, root, "hit_csv_rows").select(*CSV_KEYS, *FIELD_NAMES)
 
 
 def country_remap(spark: SparkSession, root: str) -> DataFrame:
+    """Corrections for raw country spellings."""
     return read_table(spark, root, "country_remap")
 
 
 # Reports over the lake.
 
 def report_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All hits and distinct visitors of the lake, in one row."""
     return reports.traffic_totals(lake(spark, root))
 
 
 def report_visitors_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per channel grouping, by name descending."""
     return reports.visitors_by_channel(lake(spark, root))
 
 
 def report_top_products_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """Products ranked by page views, top five ranks with ties."""
     return reports.top_products_by_views(lake(spark, root))
 
 
 def report_top_products_by_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The five products seen by the most distinct visitors."""
     return reports.top_products_by_visitors(lake(spark, root))
 
 
 def read_lake_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Every lake row as it stands, repeats included."""
     return read_lake(spark, table_path(root, "session_lake")).select(*LAKE_COLUMNS)
 
 
 def project_report_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The four columns the headline reports read."""
     return reports.report_columns(lake(spark, root))
 
 
 def page_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The lake's page hits, all columns."""
     return relational.page_hits(lake(spark, root))
 
 
 def count_hits_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per channel grouping and hit type."""
     return reports.hits_by_group(lake(spark, root))
 
 
 def count_unique_visitors_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per country."""
     return reports.unique_visitors_by_country(lake(spark, root))
 
 
 def distinct_visitor_products(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (visitor, product) pairs among page hits."""
     return reports.distinct_visitor_products(lake(spark, root))
 
 
 def top_countries_by_hits(spark: SparkSession, root: str) -> DataFrame:
+    """Countries ranked by hits, top ten ranks with ties."""
     return reports.top_countries_by_hits(lake(spark, root))
 
 
 def hits_by_channel_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per channel grouping, busiest first."""
     return reports.hits_by_channel(lake(spark, root))
 
 
 def top_cities_by_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten cities with the most distinct visitors."""
     return reports.top_cities_by_visitors(lake(spark, root))
 
 
 def unique_visitors_by_channel_and_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per channel grouping and country."""
     return reports.unique_visitors_by_channel_and_country(lake(spark, root))
 
 
 def page_views_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Page views of every product."""
     return reports.page_views_by_product(lake(spark, root))
 
 
 def unique_viewers_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct viewing visitors of every product."""
     return reports.unique_viewers_by_product(lake(spark, root))
 
 
 def top_categories_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """Product categories ranked by page views, top five ranks with ties."""
     return reports.top_categories_by_views(lake(spark, root))
 
 
 def top_pages_by_hits(spark: SparkSession, root: str) -> DataFrame:
+    """The five first-level page paths with the most hits."""
     return reports.top_pages_by_hits(lake(spark, root))
 
 
 def unique_transactions_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct transactions per channel grouping."""
     return reports.unique_transactions_by_channel(lake(spark, root))
 
 
 def visitors_per_product_category(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors who viewed each product category."""
     return reports.visitors_per_product_category(lake(spark, root))
 
 
 def hits_per_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per visitor, to see which visitors dominate traffic."""
     return reports.hits_per_visitor(lake(spark, root))
 
 
 def visits_per_visitor(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visits and hits per visitor."""
     return reports.visits_per_visitor(lake(spark, root))
 
 
 def dedup_lake_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The lake with exact repeats collapsed."""
     return reports.distinct_rows(lake(spark, root))
 
 
 def lake_repeat_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and repeated rows of the lake."""
     return reports.repeat_counts(lake(spark, root))
 
 
 def first_hit_per_visit(spark: SparkSession, root: str) -> DataFrame:
+    """The entry hit of every visit."""
     return reports.first_hit_per_visit(lake(spark, root))
 
 
 def fill_null_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows with NULL text replaced by ''."""
     return cleaning.fill_null_strings(lake(spark, root))
 
 
@@ -152,36 +182,44 @@ FILL_NULL_STRINGS_SQL = "SELECT " + ", ".join(
 
 
 def daily_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and distinct visitors per UTC day."""
     return reports.daily_traffic(lake(spark, root))
 
 
 def ecommerce_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and distinct visits per e-commerce action type."""
     return reports.ecommerce_funnel(lake(spark, root))
 
 
 def approx_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All hits exactly, distinct visitors estimated."""
     return reports.traffic_totals_approx(lake(spark, root))
 
 
 def approx_visitors_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct visitors per channel grouping."""
     return reports.visitors_by_channel_approx(lake(spark, root))
 
 
 def approx_unique_viewers_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct viewing visitors of every product."""
     return reports.unique_viewers_by_product_approx(lake(spark, root))
 
 
 def approx_top_products_by_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The five products with the most estimated distinct visitors."""
     return reports.top_products_by_visitors_approx(lake(spark, root))
 
 
 # Operators over CSV export records.
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each export record as the JSON payload the producer sends."""
     return messages.encode_messages(csv_rows(spark, root), FIELD_NAMES, keep=CSV_KEYS)
 
 
 def blank_to_null(spark: SparkSession, root: str) -> DataFrame:
+    """Export records with empty cells turned into NULL."""
     return cleaning.blank_to_null(csv_rows(spark, root), FIELD_NAMES)
 
 
@@ -190,6 +228,7 @@ BLANK_TO_NULL_SQL = "SELECT export_file, record_no, " + ", ".join(
 
 
 def drop_placeholder_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Export records that carry something besides blanks and None."""
     return cleaning.drop_placeholder_rows(csv_rows(spark, root), columns=FIELD_NAMES)
 
 
@@ -199,6 +238,7 @@ DROP_PLACEHOLDER_ROWS_SQL = ("SELECT export_file, record_no, " + ", ".join(FIELD
 
 
 def remap_country(spark: SparkSession, root: str) -> DataFrame:
+    """The country of each export record, corrected in one pass."""
     rows = csv_rows(spark, root).select(*CSV_KEYS, "country")
     return cleaning.remap_values(rows, "country", country_remap(spark, root))
 
@@ -210,6 +250,7 @@ FROM hit_csv_rows r LEFT JOIN country_remap m ON r.country = m.from_country
 
 
 def add_minutes_on_site(spark: SparkSession, root: str) -> DataFrame:
+    """Time on site of each export record, typed, and in minutes."""
     rows = messages.conform_types(csv_rows(spark, root).select(*CSV_KEYS, "timeOnSite"))
     return cleaning.with_minutes(rows)
 
@@ -229,23 +270,28 @@ ADD_MINUTES_ON_SITE_SQL = (f"SELECT export_file, record_no, {_SECONDS_DOUBLE} AS
 # Operators and audits over topic messages.
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each message's 32 fields as text, with a corrupt flag."""
     return messages.decode_messages(topic(spark, root), keep=MESSAGE_KEYS)
 
 
 def conform_types(spark: SparkSession, root: str) -> DataFrame:
+    """Each message's 32 fields with their declared types."""
     decoded = messages.decode_messages(topic(spark, root), keep=MESSAGE_KEYS)
     return messages.conform_types(decoded.drop(messages.CORRUPT_FLAG))
 
 
 def clean_messages_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Every message decoded, typed and cleaned in one batch, with its position."""
     return ingest.ingest(topic(spark, root), country_remap(spark, root), keep=MESSAGE_KEYS)
 
 
 def ingest_audit_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Corrupt, placeholder, written and resent messages of the topic."""
     return audit.ingest_audit(topic(spark, root))
 
 
 def conform_failures_by_column(spark: SparkSession, root: str) -> DataFrame:
+    """Per typed field, messages whose value did not fit the type."""
     return audit.conform_failures(topic(spark, root))
 
 

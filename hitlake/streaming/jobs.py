@@ -112,34 +112,42 @@ def _live(spark: SparkSession, root: str, make) -> DataFrame:
 
 
 def live_traffic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """All-history hits and distinct visitors, kept up to date."""
     return _live(spark, root, live.live_traffic_totals)
 
 
 def live_visitors_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per channel grouping, kept up to date."""
     return _live(spark, root, live.live_visitors_by_channel)
 
 
 def live_top_products_by_views(spark: SparkSession, root: str) -> DataFrame:
+    """Top five ranks of products by page views, kept up to date."""
     return _live(spark, root, live.live_top_products_by_views)
 
 
 def live_top_products_by_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The five products with the most distinct visitors, kept up to date."""
     return _live(spark, root, live.live_top_products_by_visitors)
 
 
 def live_hits_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Hits per channel grouping, kept up to date."""
     return _live(spark, root, live.live_hits_by_channel)
 
 
 def live_unique_visitors_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per country, kept up to date."""
     return _live(spark, root, live.live_unique_visitors_by_country)
 
 
 def live_page_views_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Page views of every product, kept up to date."""
     return _live(spark, root, live.live_page_views_by_product)
 
 
 def live_unique_viewers_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct viewing visitors of every product, kept up to date."""
     return _live(spark, root, live.live_unique_viewers_by_product)
 
 
