@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hitlake.functions.parsing import parse_typed
+from hitlake.functions.predicates import sql_identifier
 from hitlake.schema import FIELD_TYPES, TEXT_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -66,9 +67,11 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("partition", "offset")
     closed = F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
     once = df.select(*[F.col(k) for k in keep],
                      F.inline(F.array(F.struct(parsed.alias("_m"), closed.alias("_closed")))))
-    corrupt = F.col("_m").isNull() | F.col(f"_m.{CORRUPT_COLUMN}").isNotNull() | ~F.col("_closed")
-    fields = [F.when(~corrupt, F.col(f"_m.`{f.name}`")).alias(f.name) for f in text_schema.fields]
-    return once.select(*[F.col(k) for k in keep], corrupt.alias(CORRUPT_FLAG), *fields)
+    # The output projection goes to the JVM as one list of SQL expressions.
+    corrupt = f"(_m IS NULL OR _m.{CORRUPT_COLUMN} IS NOT NULL OR NOT _closed)"
+    fields = [f"CASE WHEN NOT {corrupt} THEN _m.{sql_identifier(f.name)} END AS {sql_identifier(f.name)}"
+              for f in text_schema.fields]
+    return once.selectExpr(*[sql_identifier(k) for k in keep], f"{corrupt} AS {CORRUPT_FLAG}", *fields)
 
 
 def conform_types(df: DataFrame, types: dict[str, T.DataType] | T.StructType | None = None) -> DataFrame:
