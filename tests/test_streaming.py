@@ -264,3 +264,16 @@ def test_ingest_stopped_while_running_resumes_exactly(spark, odd, scratch):
         if row is not None:
             want[tuple(norm(row[c]) for c in LAKE_COLUMNS)] += 1
     assert Counter(got) == want
+
+
+def test_salted_payload_dedup_keeps_one_per_value(spark, odd, scratch):
+    msgs, parts = _topic_parts(spark, odd, scratch)
+    inbox = f"{scratch}/topic"
+    for upto in (1, 2):
+        _stage(spark, parts, inbox, upto)
+        stream = read_messages(spark, "parquet", path=inbox, recursiveFileLookup="true", **ONE_FILE)
+        out = stream_dedup(stream, buckets=4).select("partition", "offset", "timestamp", "value")
+        await_all([append_lake(out, f"{scratch}/out", f"{scratch}/ck")])
+    got = [None if r["value"] is None else bytes(r["value"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    want = {None if r["value"] is None else bytes(r["value"]) for r in msgs.collect()}
+    assert len(got) == len(want) and set(got) == want
