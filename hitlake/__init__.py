@@ -9,4 +9,6 @@ from Spark's own expressions, so the same code serves batch and streaming plans.
 
 from hitlake.schema import FIELD_NAMES, HIT_SCHEMA, LAKE_COLUMNS, LAKE_SCHEMA
 
-__all__ = ["FIELD_NAMES", "HIT_SCHEMA", "LAKE_COLUMNS", "LAKE_SCHEMA"]
+__version__ = "0.1.0"
+
+__all__ = ["FIELD_NAMES", "HIT_SCHEMA", "LAKE_COLUMNS", "LAKE_SCHEMA", "__version__"]
