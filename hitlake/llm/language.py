@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Counters that n-grams are hashed into, for each language.
 BUCKETS = 1 << 15
@@ -122,21 +123,25 @@ def proportions(text: str | None, model: Model) -> dict[str, float]:
     return {model.languages[i]: share for share, i in ranked}
 
 
-def detect_languages(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id, `languages` (name and share, largest first), `lang_pred` and its share as `score`.
+def detect_languages(docs: DataFrame, model: Model, text_col: str = "text", into: str = "language") -> DataFrame:
+    """The documents with a column added: `lang_pred`, its share as `score`, and all `languages`, largest share first.
 
-    A null text, or one without letters, is `und` with score 0. Repeated rows are kept.
+    A null text, or one without letters, is `und` with score 0. Repeated rows are
+    kept, and so are all columns; `into` must not be the name of one.
     """
-    source = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
-    shares = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
+    at = docs.columns.index(text_col)
+    shares = T.ArrayType(T.StructType().add("lang", "string").add("share", "double"))
+    schema = T.StructType([*docs.schema.fields, T.StructField(into, T.StructType().add("lang_pred", "string").add("score", "double").add("languages", shares))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = pa.list_(pa.struct([("lang", pa.string()), ("share", pa.float64())]))
+        kind = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("languages", pairs)])
         for batch in batches:
-            found = [proportions(text.as_py(), model) for text in batch.column(1)]
-            first = [next(iter(f.items()), (UNKNOWN, 0.0)) for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([[{"lang": k, "share": v} for k, v in f.items()] for f in found], shares), pa.array([k for k, _ in first], pa.string()), pa.array([min(1.0, v) for _, v in first], pa.float64())],
-                ["id", "languages", "lang_pred", "score"])
-
-    return source.mapInArrow(run, f"id {kind}, languages array<struct<lang: string, share: double>>, lang_pred string, score double").withColumnRenamed("id", id_col)
+            rows = []
+            for text in batch.column(at):
+                found = proportions(text.as_py(), model)
+                first, share = next(iter(found.items()), (UNKNOWN, 0.0))
+                rows.append({"lang_pred": first, "score": min(1.0, share), "languages": [{"lang": k, "share": v} for k, v in found.items()]})
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, kind)], [*batch.schema.names, into])
+
+    return docs.mapInArrow(run, schema)
