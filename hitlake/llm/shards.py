@@ -64,7 +64,8 @@ def shard_linked(docs: DataFrame, id_col: str, group_col: str, shards: int, roun
     for _ in range(rounds):
         votes = placed.where("grp IS NOT NULL").groupBy("grp", "shard").agg(F.count(F.lit(1)).alias("n"))
         elected = votes.groupBy("grp").agg(F.max_by("shard", F.struct("n", -F.col("shard"))).alias("elected"))
-        wishes = placed.join(elected, "grp", "left").select("id", "grp", F.coalesce("elected", "shard").alias("wish"), F.col("shard").alias("was"))
+        asking = placed.where("grp IS NOT NULL").join(elected, "grp").select("id", "grp", F.col("elected").alias("wish"), F.col("shard").alias("was"))
+        wishes = asking.unionByName(placed.where("grp IS NULL").select("id", "grp", F.col("shard").alias("wish"), F.col("shard").alias("was")))
         if wishes.where("wish != was").isEmpty():
             break
         moved = _placed(wishes.drop("was"), shards).checkpoint()
