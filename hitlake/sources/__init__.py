@@ -6,7 +6,7 @@ Spark can write. Paths are Hadoop URIs, so local folders, HDFS and object
 stores all work.
 """
 
-from hitlake.sources.catalog import read_table, run_dir, scratch_root, stream_table, table_path
+from hitlake.sources.catalog import read_table, run_dir, scratch_root, table_path
 from hitlake.sources.csv import read_csv
 from hitlake.sources.lake import append_lake, read_lake
 from hitlake.sources.topic import publish_messages, read_messages
@@ -20,6 +20,5 @@ __all__ = [
     "read_table",
     "run_dir",
     "scratch_root",
-    "stream_table",
     "table_path",
 ]

@@ -26,7 +26,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and the Hadoop file system that serves it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -38,16 +39,24 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     A path that does not exist counts as a folder, so streaming it fails
     with Spark's own message about the missing path.
     """
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return not fs.exists(hpath) or bool(fs.getFileStatus(hpath).isDirectory())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the Hadoop file system that serves it."""
-    hpath, fs = _hadoop_path(spark, path)
+    hpath, fs = hadoop_path(spark, path)
     return bool(fs.exists(hpath))
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly in ``path``, by name; none if it does not exist."""
+    hpath, fs = hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 **options: str) -> DataFrame:
     """Stream the files of a table from its first file on.
@@ -62,27 +71,16 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.option("pathGlobFilter", leaf).load(parent or "/")
 
 
-def stream_table(spark: SparkSession, root: str, name: str, **options: str) -> DataFrame:
-    """Read table ``name`` of catalog ``root`` as a stream, from its first file on."""
-    path = table_path(root, name)
-    return file_stream(spark, path, spark.read.parquet(path).schema, **options)
-
-
-def spread(df: DataFrame, reference: DataFrame | None = None) -> DataFrame:
-    """Round-robin a narrow scan over the session's cores.
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a narrow batch scan over the session's cores.
 
     A table stored as a few large row groups is read by a few tasks, and a
     costly per-row step after it (JSON parsing, typing) would then run on a
-    few cores. When the scan of ``reference`` (``df`` itself in batch, the
-    same table read in batch for a stream) yields fewer partitions than the
-    default parallelism, ``df`` is repartitioned to it. A wide scan, the
+    few cores. A scan of at least as many partitions as there are cores, the
     normal case for a large table, is left alone and costs no shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    source = df if reference is None else reference
-    if source.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def scratch_root(spark: SparkSession) -> str:

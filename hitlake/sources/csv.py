@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _RAW = "_raw_record"
-# A quoted cell: opening quote, any run of non-quotes or doubled quotes, closing quote.
-_QUOTED_CELL = r'"(?:[^"]|"")*"'
+# A quoted cell. Doubled quotes within it pair up, so it matches in parts that leave no comma behind.
+_QUOTED_CELL = r'"[^"]*"'
 
 
 def read_csv(spark: SparkSession, path: str, multi_line: bool = True, line_sep: str = "\n",

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hitlake.schema import LAKE_SCHEMA
-from hitlake.sources.catalog import file_stream
+from hitlake.sources.catalog import file_stream, hadoop_path, path_exists, subfolders
 
 FILE_FORMATS = {"parquet", "orc", "json", "csv", "avro"}
 
@@ -28,20 +30,60 @@ def read_lake(spark: SparkSession, path: str, fmt: str = "parquet", streaming: b
     return spark.readStream.format(fmt).options(**options).load(path)
 
 
+def _stage_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps in its checkpoint across restarts."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def _publish(spark: SparkSession, staged: str, path: str) -> None:
+    """Move the data files of a complete staging folder into the lake; those already moved are gone from it."""
+    source, fs = hadoop_path(spark, staged)
+    root = fs.getFileStatus(source).getPath().toString().rstrip("/") + "/"
+    files, found = [], fs.listFiles(source, True)
+    while found.hasNext():
+        files.append(found.next().getPath())
+    for file in files:
+        inner = file.toString()[len(root):]
+        if inner.rpartition("/")[2][0] in "_.":
+            continue
+        target, _ = hadoop_path(spark, f"{path.rstrip('/')}/{inner}")
+        fs.mkdirs(target.getParent())
+        if not fs.rename(file, target):
+            raise RuntimeError(f"could not move {file.toString()} to {target.toString()}")
+
+
 def append_lake(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), trigger: dict | None = None,
                 query_name: str | None = None) -> StreamingQuery:
-    """Append each micro-batch of ``stream`` to the lake at ``path``.
+    """Append each micro-batch of ``stream`` to the lake at ``path``, beside any other writers.
 
-    The sink commits each batch in its own log together with the source
-    offsets in ``checkpoint``, so a restart resumes where the last committed
-    batch ended and writes no row twice.
+    A micro-batch is first written to a folder of its own under
+    ``<path>/_staging``, which readers pass over, and its files are then moved
+    into the lake. The folder is named after the stream and the batch, so a
+    batch that is repeated after a stop moves what is left of it and writes no
+    row twice. Batch appends and other streams may write to the same lake.
+
+    A table format such as ``delta`` brings its own log and sink. A lake that
+    was written by Spark's streaming file sink hides other writers' files and
+    is refused.
     """
-    writer = (stream.writeStream.outputMode("append").format(fmt)
-              .option("checkpointLocation", checkpoint))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start(path)
+    if fmt not in FILE_FORMATS:
+        writer = writer.format(fmt)
+        return (writer.partitionBy(*partition_by) if partition_by else writer).start(path)
+    if path_exists(spark, f"{path.rstrip('/')}/_spark_metadata"):
+        raise ValueError(f"{path} has the log of a streaming file sink; copy its rows to a new lake first")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        staging = f"{path.rstrip('/')}/_staging/{_stage_id(spark, checkpoint)}-{batch_id}"
+        complete = [d for d in subfolders(spark, staging) if path_exists(spark, f"{d}/_SUCCESS")]
+        if not complete:
+            complete = [f"{staging}/{uuid.uuid4().hex}"]
+            batch.write.format(fmt).partitionBy(*partition_by).save(complete[0])
+        _publish(spark, complete[0], path)
+
+    return writer.foreachBatch(write).start()

@@ -78,3 +78,15 @@ def test_read_csv_record_of_one_empty_cell(spark, scratch):
         w.writerow(["", ""])
     got = [tuple(r) for r in read_csv(spark, f"{scratch}/one").collect()]
     assert got == [("", None), ("", "")]
+
+
+def test_long_quoted_cell_in_a_short_record(spark, scratch):
+    import os
+
+    # A made-up export: the cell holds commas, doubled quotes and a line break, and the last cell is missing.
+    cell = 'a,"b"\n' * 20_000
+    os.makedirs(f"{scratch}/long")
+    with open(f"{scratch}/long/a.csv", "w", newline="") as f:
+        f.write('x,y,z\n1,"' + cell.replace('"', '""') + '"\n')
+    (row,) = read_csv(spark, f"{scratch}/long").collect()
+    assert (row.x, row.y, row.z) == ("1", cell, None)
