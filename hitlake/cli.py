@@ -24,7 +24,7 @@ from hitlake.plans.exports import backfill_lake
 from hitlake.sources.lake import read_lake
 from hitlake.streaming import live
 from hitlake.streaming.jobs import start_ingest, start_quarantine
-from hitlake.streaming.runner import await_all, start_reports
+from hitlake.streaming.runner import await_all, print_rows, start_reports
 
 # Batch reports by name: each is a function of the lake DataFrame.
 REPORTS = {
@@ -97,6 +97,8 @@ def build_parser() -> argparse.ArgumentParser:
     lv = sub.add_parser("live", help="run the four live reports over the lake stream")
     lv.add_argument("--lake", required=True)
     lv.add_argument("--lake-format", default="parquet")
+    lv.add_argument("--option", action="append", default=[],
+                    help="source option key=value, such as maxFilesPerTrigger=1000 to catch up in bounded steps")
     lv.add_argument("--root", required=True, help="folder for the reports' checkpoints and snapshots")
     lv.add_argument("--trigger-seconds", type=int, default=60)
     lv.add_argument("--once", action="store_true")
@@ -124,8 +126,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:
-            result.show(50, truncate=False)
+            print_rows(result)
     elif args.command == "live":
-        stream = read_lake(spark, args.lake, args.lake_format, streaming=True)
+        stream = read_lake(spark, args.lake, args.lake_format, streaming=True, **_options(args.option))
         made = [make(stream) for make in live.LIVE_REPORTS.values()]
         await_all(start_reports(made, args.root, _trigger(args), args.echo).values())

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from hitlake.functions.predicates import has_value_sql, sql_identifier
 from hitlake.schema import FIELD_NAMES, MINUTES_COLUMN, PLACEHOLDER
 
-# A mapping table at most this many rows is compiled into a literal map
-# expression; a larger one is applied with a join.
-MAX_LITERAL_MAPPING_ROWS = 10_000
-
 
 def _string_columns(df: DataFrame, columns: Sequence[str] | None) -> list[str]:
     strings = [name for name, kind in df.dtypes if kind == "string"]
@@ -75,35 +71,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ())
     return best.select(*[F.col(c) if c in keys else F.col(f"_first.`{c}`").alias(c) for c in df.columns])
 
 
-def _mapping_dict(mapping: Mapping[str, str] | DataFrame, from_col: str, to_col: str) -> dict | None:
-    if not isinstance(mapping, DataFrame):
-        return dict(mapping)
-    bounded = mapping.select(from_col, to_col).limit(MAX_LITERAL_MAPPING_ROWS + 1).collect()
-    if len(bounded) > MAX_LITERAL_MAPPING_ROWS:
-        return None
-    return {r[0]: r[1] for r in bounded}
-
-
 def remap_values(df: DataFrame, column: str, mapping: Mapping[str, str] | DataFrame | None,
                  from_col: str = "from_country", to_col: str = "to_country") -> DataFrame:
     """Replace exact matches in ``column`` by their mapped value, in a single pass.
 
     A replacement that is itself a source value is not mapped again. ``mapping``
-    is a dict or a DataFrame of (``from_col``, ``to_col``) with unique sources.
-    A mapping table of bounded size becomes a literal map, which works on
-    streams and needs no shuffle; a larger one is applied with a left join.
+    is a dict or a DataFrame of (``from_col``, ``to_col``), joined with the
+    rows; Spark broadcasts it if it is small. Of a source value listed more
+    than once, the first target in order counts, so no row is doubled.
     """
     if mapping is None:
         return df
-    pairs = _mapping_dict(mapping, from_col, to_col)
-    if pairs is not None:
-        if not pairs:
-            return df
-        lookup = F.create_map(*[F.lit(x) for kv in pairs.items() for x in kv])
-        src = F.col(column)
-        fixed = F.when(F.map_contains_key(lookup, src), F.element_at(lookup, src)).otherwise(src)
-        return df.select(*[fixed.alias(c) if c == column else F.col(c) for c in df.columns])
-    table = mapping.select(F.col(from_col).alias("_from"), F.col(to_col).alias("_to"))
+    if not isinstance(mapping, DataFrame):
+        mapping = df.sparkSession.createDataFrame(list(mapping.items()), f"`{from_col}` string, `{to_col}` string")
+    table = mapping.groupBy(F.col(from_col).alias("_from")).agg(F.min(to_col).alias("_to"))
     joined = df.join(table, F.col(column) == F.col("_from"), "left")
     fixed = F.when(F.col("_from").isNotNull(), F.col("_to")).otherwise(F.col(column))
     return joined.select(*[fixed.alias(c) if c == column else F.col(c) for c in df.columns])

@@ -12,11 +12,13 @@ from hitlake.functions.parsing import parse_typed
 from hitlake.functions.predicates import sql_identifier
 from hitlake.schema import FIELD_TYPES, TEXT_SCHEMA
 
-CORRUPT_COLUMN = "_corrupt_record"
 # White space JSON allows around values.
 JSON_SPACE = " \t\n\r"
 CORRUPT_FLAG = "is_corrupt"
 
+# Only what the JSON standard allows is read.
+JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Options for writing JSON: keep NULL fields as null, and write instants as
 # ISO-8601 in UTC whatever the session time zone is.
 JSON_WRITE_OPTIONS = {
@@ -59,17 +61,17 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("partition", "offset")
     field reference when a filter is pushed below this projection.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    wire = T.StructType(list(text_schema.fields) + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
     text = _payload_text(F.col(value))
-    parsed = F.from_json(text, wire, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    # Spark's reader stops after the first JSON value; text after the closing
-    # brace makes the payload invalid, so an object must also end the text.
+    # Spark's reader stops after the first JSON value. As the one element of an
+    # array the payload must be a single value, and an object must end the text.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.from_json(listed, T.ArrayType(text_schema), JSON_READ_OPTIONS)
     closed = F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
     once = df.select(*[F.col(k) for k in keep],
                      F.inline(F.array(F.struct(parsed.alias("_m"), closed.alias("_closed")))))
     # The output projection goes to the JVM as one list of SQL expressions.
-    corrupt = f"(_m IS NULL OR _m.{CORRUPT_COLUMN} IS NOT NULL OR NOT _closed)"
-    fields = [f"CASE WHEN NOT {corrupt} THEN _m.{sql_identifier(f.name)} END AS {sql_identifier(f.name)}"
+    corrupt = "(_m IS NULL OR size(_m) != 1 OR get(_m, 0) IS NULL OR NOT _closed)"
+    fields = [f"CASE WHEN NOT {corrupt} THEN get(_m, 0).{sql_identifier(f.name)} END AS {sql_identifier(f.name)}"
               for f in text_schema.fields]
     return once.selectExpr(*[sql_identifier(k) for k in keep], f"{corrupt} AS {CORRUPT_FLAG}", *fields)
 
@@ -98,10 +100,5 @@ def value_digest(value: Column | str = "value") -> Column:
     return F.when(v.isNotNull(), F.concat(F.unhex(F.sha2(v, 256)), F.unhex(F.lpad(F.hex(F.length(v)), 16, "0"))))
 
 
-def decoded_hits(df: DataFrame, keep: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Decode and type in one step: ``keep``, ``is_corrupt`` and the 32 typed fields."""
-    return conform_types(decode_messages(df, keep=keep))
-
-
-__all__ = ["CORRUPT_FLAG", "conform_types", "decode_messages", "decoded_hits", "encode_messages",
+__all__ = ["CORRUPT_FLAG", "conform_types", "decode_messages", "encode_messages",
            "value_digest"]

@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 
 from hitlake.schema import PAGE
 
-# Relative standard deviation of the distinct-count sketches. At 1% the
-# HyperLogLog++ sketch keeps 2^14 registers (about 12 KB) per group, and an
-# error of 5% is five standard deviations away.
-SKETCH_RSD = 0.01
+# Log2 of the registers of a distinct-count sketch; small groups are counted exactly.
+SKETCH_BITS = 14
 
 
 def page_hits(df: DataFrame, hit_type: str = PAGE, column: str = "type") -> DataFrame:
@@ -35,14 +33,19 @@ def count_unique(df: DataFrame, column: str, by: Sequence[str] = (), name: str =
     return df.groupBy(*by).agg(F.count_distinct(F.col(column)).alias(name))
 
 
+def estimated_unique(column: str) -> Column:
+    """An aggregate: the estimated number of distinct non-NULL values, within about 1%."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), F.lit(SKETCH_BITS))), F.lit(0)).cast("long")
+
+
 def count_unique_approx(df: DataFrame, column: str, by: Sequence[str] = (), name: str = "unique",
-                        rsd: float = SKETCH_RSD, null_is_value: bool = False) -> DataFrame:
-    """Estimated distinct count with a fixed-size sketch per group.
+                        null_is_value: bool = False) -> DataFrame:
+    """Estimated distinct count with a sketch of bounded size per group.
 
     With ``null_is_value`` a NULL counts as one more value, as in a distinct
     over pairs.
     """
-    est = F.approx_count_distinct(F.col(column), rsd)
+    est = estimated_unique(column)
     if null_is_value:
         est = est + F.max(F.col(column).isNull().cast("long"))
     return df.groupBy(*by).agg(est.cast("long").alias(name))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.functions.parsing import parse_typed
-from hitlake.functions.predicates import has_value
+from hitlake.functions.predicates import has_value_sql
 from hitlake.operators.messages import CORRUPT_FLAG, conform_types, decode_messages, value_digest
 from hitlake.schema import FIELD_NAMES, FIELD_TYPES, PLACEHOLDER, TYPED_FIELDS
 
@@ -21,7 +21,7 @@ def ingest_audit(messages: DataFrame) -> DataFrame:
     """
     decoded = decode_messages(messages, keep=("value",))
     typed = conform_types(decoded)
-    filled = has_value([(F.col(c), c not in TYPED_FIELDS) for c in FIELD_NAMES], PLACEHOLDER)
+    filled = F.expr(has_value_sql([(c, c not in TYPED_FIELDS) for c in FIELD_NAMES], PLACEHOLDER))
     corrupt = F.col(CORRUPT_FLAG)
     flags = typed.select(
         corrupt.cast("long").alias("_c"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hitlake.operators import cleaning, messages, relational
 from hitlake.plans import audit, ingest, reports
+from hitlake.plans.exports import topic_rows
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, STRING_FIELDS
 from hitlake.sources.catalog import read_table, run_dir, spread, table_path
 from hitlake.sources.lake import read_lake
@@ -314,5 +315,5 @@ def publish_rows_as_messages(spark: SparkSession, root: str, fmt: str = "parquet
         publish_messages(payloads, "kafka", **options)
         return payloads
     folder = run_dir(spark, "topic")
-    publish_messages(payloads, fmt, path=folder, **options)
+    publish_messages(topic_rows(payloads), fmt, path=folder, **options)
     return spark.read.format(fmt).load(folder).select(F.col("value").cast("string").alias("value"))

@@ -19,6 +19,7 @@ from hitlake.operators.relational import (
     count_unique,
     count_unique_approx,
     distinct_keys,
+    estimated_unique,
     page_hits,
     sort_desc,
     top_k,
@@ -308,7 +309,7 @@ FIRST_HIT_PER_VISIT_SQL = (
 def traffic_totals_approx(df: DataFrame) -> DataFrame:
     """Exact hit count, estimated distinct visitors with a fixed-size sketch."""
     return df.agg(F.count(F.lit(1)).alias("product_views"),
-                  F.approx_count_distinct(F.col(VISITOR), 0.01).cast("long").alias("unique_visitors"))
+                  estimated_unique(VISITOR).alias("unique_visitors"))
 
 
 def visitors_by_channel_approx(df: DataFrame) -> DataFrame:

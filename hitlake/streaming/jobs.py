@@ -19,22 +19,23 @@ from hitlake.plans.exports import headline_reports, publish_csv
 from hitlake.plans.ingest import ingest
 from hitlake.plans.jobs import country_remap
 from hitlake.schema import LAKE_COLUMNS
-from hitlake.sources.catalog import read_table, run_dir, spread, table_path
+from hitlake.sources.catalog import run_dir, table_path
 from hitlake.sources.lake import append_lake, read_lake
 from hitlake.sources.topic import read_messages
 from hitlake.streaming import live
 from hitlake.streaming.dedup import stream_dedup
-from hitlake.streaming.runner import AVAILABLE_NOW, await_all, read_snapshot, start_report, start_reports
+from hitlake.streaming.runner import AVAILABLE_NOW, await_all, latest_snapshot, read_snapshot, start_report, start_reports
 
 
-def topic_stream(spark: SparkSession, root: str) -> DataFrame:
+def topic_stream(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """The recorded topic ``hit_messages`` of ``root``, replayed as a stream.
 
-    Decoding costs far more than reading, so a topic stored as a few row
-    groups is spread over the cores before it is parsed.
+    Decoding costs far more than reading. With ``partitions``, every
+    micro-batch is dealt out to so many tasks before it is parsed, for topics
+    of few partitions or files; this lasts as long as the stream runs.
     """
     stream = read_messages(spark, "parquet", path=table_path(root, "hit_messages"))
-    return spread(stream, read_table(spark, root, "hit_messages"))
+    return stream.repartition(partitions) if partitions else stream
 
 
 def lake_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -77,13 +78,13 @@ def append_lake_checkpointed(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decode, type and clean every message into lake rows; repeats stay."""
-    rows = ingest(topic_stream(spark, root), country_remap(spark, root))
+    rows = ingest(topic_stream(spark, root, spark.sparkContext.defaultParallelism), country_remap(spark, root))
     return _run_append(rows, "ingest", spark).select(*LAKE_COLUMNS)
 
 
 def ingest_topic_dedup_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """As ``ingest_topic_to_lake``, with each resent payload processed once."""
-    rows = ingest(topic_stream(spark, root), country_remap(spark, root), dedup=True)
+    rows = ingest(topic_stream(spark, root, spark.sparkContext.defaultParallelism), country_remap(spark, root), dedup=True)
     return _run_append(rows, "ingest-dedup", spark).select(*LAKE_COLUMNS)
 
 
@@ -94,13 +95,13 @@ def stream_dedup_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_dedup_within_watermark(spark: SparkSession, root: str, delay: str = "24 hours") -> DataFrame:
-    """Drop repeats that come within ``delay`` of their first copy, by message timestamp.
+    """Drop repeats that arrive within ``delay`` of their first copy.
 
-    State for a payload is dropped once the watermark passes its first copy's
-    timestamp plus ``delay``, so the state stays bounded; a copy resent later
-    than that passes through again.
+    A payload is forgotten ``delay`` after its first copy arrived, so the
+    state stays bounded; a copy resent later than that passes through again.
+    No distinct message is lost, however old its timestamp.
     """
-    out = stream_dedup(topic_stream(spark, root), watermark="timestamp", delay=delay)
+    out = stream_dedup(topic_stream(spark, root), forget_after=delay)
     return _run_append(out.select("partition", "offset", "timestamp", "value"), "dedup-watermark", spark)
 
 
@@ -151,10 +152,9 @@ def live_unique_viewers_by_product(spark: SparkSession, root: str) -> DataFrame:
     return _live(spark, root, live.live_unique_viewers_by_product)
 
 
-def live_hourly_traffic(spark: SparkSession, root: str, delay: str = "6 hours") -> DataFrame:
-    """Closed hours of traffic, appended as the watermark passes them."""
-    out = live.hourly_traffic(lake_stream(spark, root), delay)
-    return _run_append(out, "hourly-traffic", spark).orderBy("hour_start")
+def live_hourly_traffic(spark: SparkSession, root: str) -> DataFrame:
+    """Hits and estimated distinct visitors of every hour, kept up to date."""
+    return _live(spark, root, live.live_hourly_traffic)
 
 
 def start_live_reports(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +169,7 @@ def start_live_reports(spark: SparkSession, root: str) -> DataFrame:
     await_all(queries.values())
     parts = [read_snapshot(spark, r, f"{run}/{r.name}/snapshot")
              .agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(r.name).alias("report"), F.lit(f"{run}/{r.name}/snapshot").alias("snapshot"), "rows")
+             .select(F.lit(r.name).alias("report"), F.lit(latest_snapshot(spark, f"{run}/{r.name}/snapshot")).alias("snapshot"), "rows")
              for r in reports]
     out = parts[0]
     for p in parts[1:]:

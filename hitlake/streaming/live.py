@@ -16,7 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.operators.relational import page_hits, top_k, top_ranked
+from hitlake.operators.relational import estimated_unique, page_hits, top_k, top_ranked
 
 VISITOR = "fullVisitorId"
 PRODUCT = "v2ProductName"
@@ -32,8 +32,8 @@ def distinct_keys_stream(stream: DataFrame, keys: Sequence[str], buckets: int =
 
     A streaming dedup sends every row of a key to one task, so a visitor with
     a third of all hits would put a third of each micro-batch on one core.
-    The rows are first deduplicated on the key plus a salt taken from a hash
-    of the whole row, which splits a hot key over ``buckets`` tasks; the
+    The rows are first deduplicated on the key plus a salt taken from the
+    partition they are read in, which splits a hot key over ``buckets`` tasks; the
     second dedup on the key alone then sees at most ``buckets`` rows per key,
     ever. Both stages shuffle only the key columns. The price is state: up to
     ``buckets`` entries per key in the first stage. ``buckets=1`` gives the
@@ -42,7 +42,7 @@ def distinct_keys_stream(stream: DataFrame, keys: Sequence[str], buckets: int =
     keys = list(keys)
     if buckets <= 1:
         return stream.select(*keys).dropDuplicates(keys)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in stream.columns]), F.lit(buckets))
+    salt = F.spark_partition_id() % buckets
     salted = stream.select(*keys, salt.alias("_salt")).dropDuplicates([*keys, "_salt"])
     return salted.drop("_salt").dropDuplicates(keys)
 
@@ -155,22 +155,21 @@ def live_top_products_by_visitors(stream: DataFrame, k: int = 5) -> LiveReport:
                       (F.col("unique_view_count").desc(), F.col(PRODUCT).asc_nulls_last()))
 
 
-def hourly_traffic(stream: DataFrame, delay: str = "6 hours", rsd: float = 0.01) -> DataFrame:
-    """Hits and estimated distinct visitors per hour of hit time, each hour emitted once it closes.
+def live_hourly_traffic(stream: DataFrame) -> LiveReport:
+    """Hits and estimated distinct visitors for every hour of hit time, open hours and late hits included.
 
-    An append-mode windowed aggregate: the watermark trails the latest hit
-    time by ``delay``, an hour is written when the watermark passes its end
-    and then leaves the state, so state holds only open hours. Hits later
-    than the watermark, and hits without a time, are not counted. Distinct
-    visitors use a fixed-size sketch per hour.
+    State is one row per hour, with a sketch of bounded size; hits without a
+    time are an hour of their own, NULL.
     """
-    hourly = (stream.select("time", VISITOR).where(F.col("time").isNotNull())
-              .withWatermark("time", delay)
-              .groupBy(F.window("time", "1 hour"))
-              .agg(F.count(F.lit(1)).alias("hits"),
-                   F.approx_count_distinct(F.col(VISITOR), rsd).cast("long").alias("unique_visitors")))
-    return hourly.select(F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"),
-                         "hits", "unique_visitors")
+    hour = F.date_trunc("hour", F.col("time"))
+    state = stream.select(hour.alias("hour_start"), VISITOR).groupBy("hour_start").agg(
+        _count("hits"), estimated_unique(VISITOR).alias("unique_visitors"))
+
+    def finish(b: DataFrame) -> DataFrame:
+        end = (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_end")
+        return b.select("hour_start", end, "hits", "unique_visitors")
+
+    return LiveReport("live_hourly_traffic", state, finish, (F.col("hour_start").asc_nulls_last(),))
 
 
 # The four headline live reports, started together.

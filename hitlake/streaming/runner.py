@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hitlake.sources.catalog import path_exists
+from hitlake.sources.catalog import hadoop_path, path_exists, subfolders
 from hitlake.streaming.live import LiveReport
 
 AVAILABLE_NOW = {"availableNow": True}
 
 
-# Rows of a finished report printed per batch when echoing; reports are small.
-ECHO_ROWS = 20
+def print_rows(df: DataFrame) -> None:
+    """Print every row under a header, tab-separated, a partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("NULL" if value is None else str(value) for value in row))
 
 
 def _snapshot_writer(report: LiveReport, path: str, echo: bool):
+    written: list[str] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        finished = report.finish(batch)
-        if not echo:
-            finished.write.mode("overwrite").parquet(path)
-            return
-        finished.persist()
-        try:
-            finished.write.mode("overwrite").parquet(path)
+        # Names sort by time. Readers take the last complete folder, and the one
+        # before stays for those still reading it.
+        folder = f"{path.rstrip('/')}/{time.time_ns():020d}"
+        report.finish(batch).write.parquet(folder)
+        written.append(folder)
+        spark = batch.sparkSession
+        if len(written) > 2:
+            old, fs = hadoop_path(spark, written.pop(0))
+            fs.delete(old, True)
+        if echo:
             print(f"{report.name}, batch {batch_id}")
-            finished.show(ECHO_ROWS, truncate=False)
-        finally:
-            finished.unpersist()
+            print_rows(read_snapshot(spark, report, path))
 
     return write
 
@@ -57,17 +64,27 @@ def start_reports(reports: Iterable[LiveReport], root: str,
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
-    """Wait for every query to end; re-raise the first failure."""
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+    """Wait for every query to end. As soon as one fails, stop the others and raise its error."""
+    queries = list(queries)
+    running = queries
+    while running:
+        running[0].awaitTermination(1)
+        for q in running:
+            if not q.isActive and q.exception() is not None:
+                for other in queries:
+                    other.stop()
+                raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+        running = [q for q in running if q.isActive]
+
+
+def latest_snapshot(spark: SparkSession, snapshot: str) -> str | None:
+    """The folder of the last complete result under ``snapshot``; None before any batch."""
+    complete = (f for f in reversed(subfolders(spark, snapshot)) if path_exists(spark, f"{f}/_SUCCESS"))
+    return next(complete, None)
 
 
 def read_snapshot(spark: SparkSession, report: LiveReport, snapshot: str) -> DataFrame:
     """The report's latest result; before any batch, the result over no rows."""
-    if path_exists(spark, snapshot):
-        out = spark.read.parquet(snapshot)
-    else:
-        out = report.finish(spark.createDataFrame([], report.state.schema))
+    folder = latest_snapshot(spark, snapshot)
+    out = spark.read.parquet(folder) if folder else report.finish(spark.createDataFrame([], report.state.schema))
     return out.orderBy(*report.order) if report.order else out

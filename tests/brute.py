@@ -21,13 +21,17 @@ TIME_RE = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{
 LIMITS = {"int": 2**31, "bigint": 2**63}
 
 
+def _not_json(name: str):
+    raise ValueError(f"{name} is not JSON")
+
+
 def decode(value: bytes | None) -> tuple[bool, dict]:
     """(is_corrupt, field texts) for one payload."""
     empty = {n: None for n in FIELD_NAMES}
     if value is None or len(value) == 0:
         return True, empty
     try:
-        obj = json.loads(bytes(value).decode("utf-8", errors="replace"))
+        obj = json.loads(bytes(value).decode("utf-8", errors="replace"), parse_constant=_not_json)
     except ValueError:
         return True, empty
     if not isinstance(obj, dict):

@@ -115,12 +115,11 @@ def test_drop_placeholder_rows_cases(spark):
 def test_remap_single_pass(spark):
     df = spark.createDataFrame([("a",), ("A",), (None,), ("b",)], "country string")
     out = cleaning.remap_values(df, "country", {"a": "b", "b": "c"})
-    assert [r.country for r in out.collect()] == ["b", "A", None, "c"]
+    assert sorted([r.country for r in out.collect()], key=str) == sorted(["b", "A", None, "c"], key=str)
 
 
-def test_remap_large_table_uses_join(spark, monkeypatch):
-    monkeypatch.setattr(cleaning, "MAX_LITERAL_MAPPING_ROWS", 1)
-    table = spark.createDataFrame([("a", "b"), ("b", "c")], "from_country string, to_country string")
+def test_remap_table_repeats_double_no_row(spark):
+    table = spark.createDataFrame([("a", "c"), ("a", "b"), ("b", "c"), (None, "x")], "from_country string, to_country string")
     df = spark.createDataFrame([("a",), ("A",), (None,), ("b",)], "country string")
     out = cleaning.remap_values(df, "country", table)
     assert sorted([r.country for r in out.collect()], key=str) == sorted(["b", "A", None, "c"], key=str)

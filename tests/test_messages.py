@@ -72,7 +72,8 @@ EDGE_PAYLOADS = [
     (None, True), (b"", True), (b"  ", True), (b'{"a":', True), (b"[1]", True), (b"null", True),
     (b"42", True), (b'"text"', True), (b"{}", False), (b'{"FullVisitorId":"1"}', False),
     (b'{"fullVisitorId":"x\xff"}', False), (b'{"pageviews":12,"visitId":"12"}', False),
-    (b'{"a":"x"} junk', True), (b' {"a":"x"}\n', False),
+    (b'{"a":"x"} junk', True), (b' {"a":"x"}\n', False), (b"{'city':'x'}", True), (b'{"city":NaN}', True),
+    (b'{"city":"a"}{"city":"b"}', True), (b'{"city":"a"},{"city":"b"}', True), (b'{"city":"a"} junk}', True),
 ]
 
 

@@ -166,29 +166,112 @@ def test_dedup_within_watermark_is_bounded_between(spark, odd, scratch):
     inbox = f"{scratch}/topic"
     _stage(spark, parts, inbox, 2)
     stream = read_messages(spark, "parquet", path=inbox, recursiveFileLookup="true", **ONE_FILE)
-    out = stream_dedup(stream, watermark="timestamp", delay="1 hour").select("partition", "offset", "timestamp", "value")
+    out = stream_dedup(stream, forget_after="1 hour").select("partition", "offset", "timestamp", "value")
     await_all([append_lake(out, f"{scratch}/out", f"{scratch}/ck")])
     n = spark.read.parquet(f"{scratch}/out").count()
     distinct = msgs.select("value").distinct().count()
     assert distinct <= n <= msgs.count()
 
 
-def test_hourly_traffic_counts_closed_hours(spark, scratch):
+def test_dedup_that_forgets_keeps_late_messages(spark, scratch):
     import datetime as dt
 
-    # Made-up hits: two in the 10:00 hour, one at 11:30, one at 20:00 that closes both.
-    rows = [("a", dt.datetime(2025, 3, 1, 10, 5)), ("b", dt.datetime(2025, 3, 1, 10, 55)),
-            ("a", dt.datetime(2025, 3, 1, 11, 30)), ("c", dt.datetime(2025, 3, 1, 20, 0)),
-            ("d", None)]
-    for i, chunk in enumerate((rows[:3], rows[3:])):
-        spark.createDataFrame(chunk, "fullVisitorId string, time timestamp").coalesce(1) \
-            .write.parquet(f"{scratch}/in/f{i}")
+    # Made-up messages: the third comes days late for the first time, the fourth is a repeat.
+    days = [(b"a", 10), (b"b", 20), (b"c", 1), (b"a", 10)]
+    for i, (value, day) in enumerate(days):
+        row = [(0, i, dt.datetime(2025, 3, day), 0, "sessions", None, value)]
+        spark.createDataFrame(row, "partition int, offset bigint, timestamp timestamp, timestampType int, topic string, key binary, value binary").coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+    stream = read_messages(spark, "parquet", path=f"{scratch}/in", recursiveFileLookup="true", **ONE_FILE)
+    await_all([append_lake(stream_dedup(stream, forget_after="1 hour"), f"{scratch}/out", f"{scratch}/ck")])
+    assert sorted(bytes(r.value) for r in spark.read.parquet(f"{scratch}/out").collect()) == [b"a", b"b", b"c"]
+
+
+def test_hourly_traffic_counts_every_hit(spark, scratch):
+    import datetime as dt
+
+    # Made-up hits: one is dated far ahead, one comes late, one has no time.
+    rows = [("a", dt.datetime(2025, 3, 1, 10, 5)), ("b", dt.datetime(2099, 3, 1, 20, 0)),
+            ("a", dt.datetime(2025, 3, 1, 11, 30)), ("c", dt.datetime(2025, 3, 1, 10, 55)), ("d", None)]
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], "fullVisitorId string, time timestamp").coalesce(1).write.parquet(f"{scratch}/in/f{i}")
     stream = read_lake(spark, f"{scratch}/in", streaming=True, recursiveFileLookup="true", **ONE_FILE)
+    rep = live.live_hourly_traffic(stream.select("fullVisitorId", "time"))
+    await_all([start_report(rep, f"{scratch}/snap", f"{scratch}/ck")])
+    got = [(r.hour_start and (r.hour_start.year, r.hour_start.hour), r.hits, r.unique_visitors)
+           for r in read_snapshot(spark, rep, f"{scratch}/snap").collect()]
+    assert got == [((2025, 10), 2, 2), ((2025, 11), 1, 1), ((2099, 20), 1, 1), (None, 1, 1)]
+
+
+def test_lake_with_several_writers_keeps_every_row(spark, odd, scratch):
+    from hitlake.plans.ingest import ingest
+
+    lake, hits = f"{scratch}/lake", spark.read.parquet(f"{odd}/session_lake.parquet").select(*LAKE_COLUMNS)
+    msgs, parts = _topic_parts(spark, odd, scratch)
+    want = Counter(spark_rows(ingest(msgs)))
+
+    def topic(part, checkpoint):
+        stream = read_messages(spark, "parquet", path=parts[part])
+        await_all([append_lake(ingest(stream), lake, f"{scratch}/{checkpoint}")])
+
+    hits.limit(7).write.mode("append").parquet(lake)
+    want.update(spark_rows(hits.limit(7)))
+    topic(0, "first")
+    topic(0, "first")
+    hits.limit(5).write.mode("append").parquet(lake)
+    want.update(spark_rows(hits.limit(5)))
+    topic(1, "second")
+    assert Counter(spark_rows(read_lake(spark, lake).select(*LAKE_COLUMNS))) == want
     for _ in range(2):
-        await_all([append_lake(live.hourly_traffic(stream.select("fullVisitorId", "time"), "1 hour"),
-                               f"{scratch}/out", f"{scratch}/ck")])
-    got = sorted((r.hour_start.hour, r.hits, r.unique_visitors) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [(10, 2, 2), (11, 1, 1)]
+        follow = read_lake(spark, lake, streaming=True).select(*LAKE_COLUMNS)
+        await_all([append_lake(follow, f"{scratch}/copy", f"{scratch}/follow")])
+    assert Counter(spark_rows(read_lake(spark, f"{scratch}/copy"))) == want
+
+
+def test_stop_between_write_and_commit_adds_no_row(spark, scratch):
+    import glob
+    import os
+
+    spark.range(50).coalesce(1).write.parquet(f"{scratch}/in")
+
+    def copy():
+        stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+        await_all([append_lake(stream, f"{scratch}/lake", f"{scratch}/ck")])
+
+    copy()
+    # As if the process had stopped before the batch was committed: it runs again.
+    for name in ("0", ".0.crc"):
+        os.rename(f"{scratch}/ck/commits/{name}", f"{scratch}/{name}-taken")
+    # And as if its only file had not been moved yet.
+    (moved,) = glob.glob(f"{scratch}/lake/*.parquet")
+    (staged,) = glob.glob(f"{scratch}/lake/_staging/*/*")
+    os.rename(moved, f"{staged}/{os.path.basename(moved)}")
+    copy()
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/lake").collect()) == list(range(50))
+
+
+def test_first_failure_ends_all_reports(spark, scratch):
+    spark.range(5).coalesce(1).write.parquet(f"{scratch}/in")
+
+    def start(name, work):
+        stream = spark.readStream.schema("id long").parquet(f"{scratch}/in")
+        return stream.writeStream.foreachBatch(work).option("checkpointLocation", f"{scratch}/{name}").trigger(processingTime="1 second").start()
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    healthy, failing = start("healthy", lambda batch, batch_id: None), start("failing", fail)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        await_all([healthy, failing])
+    assert not healthy.isActive
+
+
+def test_stream_ingest_with_a_large_country_map(spark, odd, scratch):
+    pairs = [(f"country {i}", f"target {i}") for i in range(20_000)] + [("Holland", "Netherlands")]
+    remap = spark.createDataFrame(pairs, "from_country string, to_country string")
+    stream = read_messages(spark, "parquet", path=f"{odd}/hit_messages.parquet")
+    await_all([append_lake(ingest(stream, remap), f"{scratch}/lake", f"{scratch}/ck")])
+    countries = {r.country for r in read_lake(spark, f"{scratch}/lake").select("country").distinct().collect()}
+    assert "Netherlands" in countries and "Holland" not in countries
 
 
 def test_live_report_echo_and_empty_folder(spark, scratch, lake_parts, capsys):
