@@ -175,6 +175,8 @@ def pack(docs: DataFrame, vocabulary: str, contexts: tuple[int, ...] = CONTEXTS,
     order = Window.orderBy(F.desc("context"), "round", "task").rowsBetween(Window.unboundedPreceding, -1)
     same = Window.partitionBy("context").orderBy("round", "task").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("context", "round", "task", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("first"), F.coalesce(F.sum("n").over(same), F.lit(0)).alias("nth"))
-    return pieces.join(before, ["context", "round", "task"]).select(
+    # Read back from a file, the numbers have a known size, by which Spark chooses the join before it moves any tokens.
+    before.write.parquet(f"{run}/numbers")
+    return pieces.join(spark.read.parquet(f"{run}/numbers"), ["context", "round", "task"]).select(
         F.col("doc").alias(id_col), "start", (F.octet_length("ids") / 4).cast("bigint").alias("length"), "doc_tokens", (F.col("first") + F.col("number")).alias("sequence_id"), "offset", "context",
         F.expr(f"(nth + number) * context DIV {step_tokens}").alias("step"), "ids")
