@@ -31,14 +31,36 @@ ANCHOR = WINDOW - PERIOD + 1
 #: Hashes that a task compares at once.
 CHUNK = 2_000_000
 
-_NAMES = ["hash", "check", "doc", "at", "settled"]
-_SCHEMA = "hash bigint, check bigint, doc bigint, at bigint, settled boolean"
+_NAMES = ["packet", "hash", "check", "doc", "at", "settled", "n"]
+_SCHEMA = "packet int, hash binary, check binary, doc binary, at binary, settled binary, n bigint"
 Rows = tuple[np.ndarray, ...]
 
 
-def _batches(rows: Rows, names: list[str]) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(rows[0]), 100_000):
-        yield pa.RecordBatch.from_arrays([pa.array(r[at : at + 100_000]) for r in rows], names)
+def _packed(key: np.ndarray, rows: Rows, packets: int) -> pa.RecordBatch:
+    """One row for all places whose key goes to the same partition, in order and as differences, which compress well."""
+    packet = (key.view(np.uint64) % np.uint64(packets)).astype(np.int32)
+    order = np.lexsort((rows[3], rows[2], packet))
+    packet, rows = packet[order], [r[order] for r in rows]
+    starts = np.flatnonzero(np.diff(packet, prepend=-1))
+    bounds = list(zip(starts, [*starts[1:], len(packet)], strict=True))
+
+    def column(values: np.ndarray, differences: bool) -> pa.Array:
+        if not values.any():
+            return pa.array([b""] * len(bounds), pa.binary())
+        return pa.array([(np.diff(values[a:b], prepend=values.dtype.type(0)) if differences else values[a:b]).tobytes() for a, b in bounds], pa.binary())
+
+    columns = [column(rows[0], False), column(rows[1], False), column(rows[2], True), column(rows[3].astype(np.int32), True), column(rows[4], False)]
+    return pa.RecordBatch.from_arrays([pa.array(packet[starts]), *columns, pa.array([int(b - a) for a, b in bounds], pa.int64())], _NAMES)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Rows | None:
+    """All places of a partition."""
+    parts = []
+    for batch in batches:
+        for *values, n in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True):
+            hashes, check, doc, at, settled = (np.frombuffer(v, kind) if v else np.zeros(n, kind) for v, kind in zip(values, (np.int64, np.int32, np.int64, np.int32, bool), strict=True))
+            parts.append((hashes, check, np.cumsum(doc), np.cumsum(at), settled))
+    return tuple(np.concatenate(c) for c in zip(*parts, strict=True)) if parts else None
 
 
 def _grouped(rows: Rows) -> tuple[Rows, np.ndarray]:
@@ -73,20 +95,40 @@ def _settle(rows: Rows, chosen: Callable[[Rows, np.ndarray], np.ndarray]) -> Row
 
 
 def _found(places: DataFrame, chosen: Callable[[Rows, np.ndarray], np.ndarray]) -> DataFrame:
-    """doc and at of the rows that are chosen among all rows of their hash."""
+    """For each document with any, the places `at` that are chosen among all rows of their hash."""
+    partitions = _partitions(places)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
-        if parts:
-            rows, first = _grouped(tuple(np.concatenate(c) for c in zip(*parts, strict=True)))
-            keep = rows[4] | chosen(rows, first)
-            yield from _batches((rows[2][keep], rows[3][keep]), ["doc", "at"])
+        if (rows := _unpacked(batches)) is not None:
+            rows, first = _grouped(rows)
+            keep = np.flatnonzero(rows[4] | chosen(rows, first))
+            none = np.zeros(len(keep), np.int64)
+            yield _packed(mix(rows[2][keep].view(np.uint64)), (none, none, rows[2][keep], rows[3][keep], none), partitions)
 
-    return places.repartition("hash").mapInArrow(choose, "doc bigint, at bigint")
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (rows := _unpacked(batches)) is not None:
+            order = np.lexsort((rows[3], rows[2]))
+            doc, at = rows[2][order], rows[3][order].astype(np.int32)
+            starts = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])), len(doc))
+            for i in range(0, len(starts) - 1, 10_000):
+                part = starts[i : i + 10_001]
+                yield pa.RecordBatch.from_arrays([pa.array(doc[part[:-1]]), pa.array([at[a:b].tobytes() for a, b in zip(part, part[1:], strict=False)], pa.binary())], ["doc", "at"])
+
+    found = places.repartitionById(partitions, "packet").mapInArrow(choose, _SCHEMA)
+    return found.repartitionById(partitions, "packet").mapInArrow(gather, "doc bigint, at binary")
+
+
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _hashed(docs: DataFrame, hashes: Callable[..., Rows | None], chosen: Callable[[Rows, np.ndarray], np.ndarray]) -> DataFrame:
-    """Rows of _SCHEMA from `hashes`, which gives hash, check and place of what a document row holds."""
+    """Packed rows from `hashes`, which gives hash, check and place of what a document row holds."""
+    partitions = _partitions(docs)
+
+    def settled(parts: list[Rows]) -> pa.RecordBatch:
+        rows = _settle(tuple(np.concatenate(c) for c in zip(*parts, strict=True)), chosen)
+        return _packed(rows[0], rows, partitions)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[Rows] = []
@@ -94,13 +136,13 @@ def _hashed(docs: DataFrame, hashes: Callable[..., Rows | None], chosen: Callabl
         for batch in batches:
             for doc, *values in zip(*batch.columns, strict=True):
                 if (found := hashes(*values)) is not None and len(found[0]):
-                    parts.append((found[0].view(np.int64), found[1].view(np.int64), np.full(len(found[0]), doc.as_py()), found[2]))
+                    parts.append((found[0].view(np.int64), (found[1] >> np.uint64(32)).astype(np.uint32).view(np.int32), np.full(len(found[0]), doc.as_py()), found[2]))
                     held += len(found[0])
                     if held >= CHUNK:
-                        yield from _batches(_settle(tuple(np.concatenate(c) for c in zip(*parts, strict=True)), chosen), _NAMES)
+                        yield settled(parts)
                         parts, held = [], 0
         if parts:
-            yield from _batches(_settle(tuple(np.concatenate(c) for c in zip(*parts, strict=True)), chosen), _NAMES)
+            yield settled(parts)
 
     return docs.mapInArrow(run, _SCHEMA)
 
@@ -119,7 +161,7 @@ def _windows(text: pa.Scalar, anchors: pa.Scalar, copied: pa.Scalar) -> Rows | N
         return None
     words = words_of(text.as_py().encode())[2]
     near = np.zeros(len(words) + 1, np.int64)
-    places = anchors.values.to_numpy()
+    places = np.frombuffer(anchors.as_py(), np.int32)
     np.add.at(near, np.maximum(places - PERIOD + 1, 0), 1)
     np.add.at(near, places + 1, -1)
     at = np.flatnonzero(np.cumsum(near)[: max(0, len(words) - WINDOW + 1)])
@@ -139,9 +181,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     original = digests.groupBy("digest").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("last > original")
     copies = digests.join(original, "digest").where("doc > original").select("doc", "original").distinct()
 
-    repeated = _found(_hashed(source, _anchors, _repeated), _repeated).groupBy("doc").agg(F.collect_list("at").alias("anchors"))
+    repeated = _found(_hashed(source, _anchors, _repeated), _repeated).withColumnRenamed("at", "anchors")
     near = source.join(repeated, "doc", "left").join(copies, "doc", "left").select("doc", "text", "anchors", "original")
-    later = _found(_hashed(near, _windows, _later), _later).groupBy("doc").agg(F.collect_list("at").alias("later"))
+    later = _found(_hashed(near, _windows, _later), _later).withColumnRenamed("at", "later")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,8 +195,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     words = []
                 elif starts.is_valid:
                     cover = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(cover, starts.values.to_numpy(), 1)
-                    np.add.at(cover, starts.values.to_numpy() + WINDOW, -1)
+                    np.add.at(cover, np.frombuffer(starts.as_py(), np.int32), 1)
+                    np.add.at(cover, np.frombuffer(starts.as_py(), np.int32) + WINDOW, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(cover[:-1]) == 0)]
                 gone.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())
