@@ -3,8 +3,8 @@
 Balanced label propagation: every document starts in a shard chosen by its id. In
 each round a group of linked documents elects the shard where most of it is, and
 its documents ask to move there. Each shard takes as many as its quota allows,
-linked documents first; the rest fill the free places of other shards, in order,
-so that what does not fit stays together too.
+linked documents first; what does not fit fills the emptiest other shards, one
+after the other, so that it stays together too.
 """
 
 from __future__ import annotations
@@ -15,39 +15,53 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ROUNDS = 4
-#: Rows of a shard are numbered in so many parts per class of rows.
+#: Rows of a shard are numbered in so many parts.
 PARTS = 256
 
 
-def _placed(wishes: DataFrame, shards: int) -> DataFrame:
-    """Give each row (id, grp, wish) a shard and a slot there, with row counts at most one apart.
+def _filled(rows: DataFrame, quota: list[int], taken: list[int]) -> tuple[DataFrame, list[int]]:
+    """Give each row (id, grp, wish) a shard and a slot after those taken; also return how many each shard takes.
 
+    Rows beyond a shard's quota fill the emptiest shards, one after the other.
     Rows are numbered in parts, so that no task holds a whole shard or group.
     """
-    part = F.when(F.col("grp").isNull(), PARTS + F.pmod(F.xxhash64("id"), F.lit(PARTS))).otherwise(
-        F.pmod(F.xxhash64("grp"), F.lit(16)) * 16 + F.pmod(F.xxhash64("id"), F.lit(16)))
-    rows = wishes.withColumn("part", part)
+    part = F.pmod(F.coalesce(F.xxhash64("grp"), F.lit(0)), F.lit(16)) * 16 + F.pmod(F.xxhash64("id"), F.lit(16))
+    rows = rows.withColumn("part", F.when(F.col("grp").isNull(), F.pmod(F.xxhash64("id"), F.lit(PARTS))).otherwise(part))
     sizes = rows.groupBy("wish", "part").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("wish").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("wish", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
 
     # One number per shard reaches the driver.
-    asked = [0] * shards
+    asked = [0] * len(quota)
     for row in sizes.groupBy("wish").agg(F.sum("n").alias("n")).collect():
         asked[row.wish] = row.n
-    total = sum(asked)
-    quota = [total // shards + (i < total % shards) for i in range(shards)]
-    left_before = [0, *accumulate(max(0, a - q) for a, q in zip(asked, quota, strict=True))]
-    free_before = [0, *accumulate(max(0, q - a) for a, q in zip(asked, quota, strict=True))]
+    stay = [min(a, q) for a, q in zip(asked, quota, strict=True)]
+    left_before = [0, *accumulate(a - s for a, s in zip(asked, stay, strict=True))]
+    free = sorted(range(len(quota)), key=lambda i: (stay[i] - quota[i], i))
+    free_before = [0, *accumulate(quota[i] - stay[i] for i in free)]
+    takes = stay.copy()
+    for nth, i in enumerate(free):
+        takes[i] += max(0, min(free_before[nth + 1], left_before[-1]) - free_before[nth])
 
-    def of(values: list[int], index: str) -> str:
-        return f"array({', '.join(f'{v}L' for v in values)})[{index}]"
+    def listed(values: list[int]) -> str:
+        return f"array({', '.join(f'{v}L' for v in values)})"
 
     number = F.row_number().over(Window.partitionBy("wish", "part").orderBy("grp", "id")) - 1
     ranked = rows.join(offsets, ["wish", "part"]).withColumn("rank", number + F.col("offset"))
-    ranked = ranked.withColumn("left", F.expr(f"IF(rank < {of(quota, 'wish')}, NULL, rank - {of(quota, 'wish')} + {of(left_before, 'wish')})"))
-    ranked = ranked.withColumn("shard", F.expr(f"IF(left IS NULL, wish, CAST(size(filter(array({', '.join(f'{v}L' for v in free_before[1:])}), f -> f <= left)) AS INT))"))
-    return ranked.select("id", "grp", "shard", F.expr(f"IF(left IS NULL, rank, {of(asked, 'shard')} + left - {of(free_before, 'shard')})").alias("slot"))
+    ranked = ranked.withColumn("left", F.expr(f"IF(rank < {listed(stay)}[wish], NULL, rank - {listed(stay)}[wish] + {listed(left_before)}[wish])"))
+    ranked = ranked.withColumn("nth", F.expr(f"size(filter({listed(free_before[1:])}, f -> f <= left))"))
+    ranked = ranked.withColumn("shard", F.expr(f"IF(left IS NULL, wish, CAST({listed(free)}[nth] AS INT))"))
+    slot = F.expr(f"{listed(taken)}[shard] + IF(left IS NULL, rank, {listed(stay)}[shard] + left - {listed(free_before)}[nth])")
+    return ranked.select("id", "grp", "shard", slot.alias("slot")), takes
+
+
+def _placed(wishes: DataFrame, shards: int) -> DataFrame:
+    """Place rows (id, grp, wish), linked ones first, with row counts of shards at most one apart."""
+    total = wishes.count()
+    quota = [total // shards + (i < total % shards) for i in range(shards)]
+    linked, takes = _filled(wishes.where("grp IS NOT NULL"), quota, [0] * shards)
+    others, _ = _filled(wishes.where("grp IS NULL"), [q - t for q, t in zip(quota, takes, strict=True)], takes)
+    return linked.unionByName(others)
 
 
 def shard_linked(docs: DataFrame, id_col: str, group_col: str, shards: int, rounds: int = ROUNDS) -> DataFrame:

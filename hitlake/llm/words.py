@@ -30,7 +30,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def _powers(base: int, n: int) -> np.ndarray:
     """The first n powers of base modulo 2**64, kept for the next text."""
-    if len(_POWERS.get(base, ())) < n:
+    if base not in _POWERS or len(_POWERS[base]) < n:
         _POWERS[base] = np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(n, 1 << 14) - 1, base, np.uint64)]), dtype=np.uint64)
     return _POWERS[base][:n]
 
