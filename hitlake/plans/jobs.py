@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.operators import cleaning, messages, relational
-from hitlake.plans import audit, ingest, reports
+from hitlake.plans import audit, ingest, reports, visits
 from hitlake.plans.exports import topic_rows
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, STRING_FIELDS
 from hitlake.sources.catalog import read_table, run_dir, spread, table_path
@@ -317,3 +317,13 @@ def publish_rows_as_messages(spark: SparkSession, root: str, fmt: str = "parquet
     folder = run_dir(spark, "topic")
     publish_messages(topic_rows(payloads), fmt, path=folder, **options)
     return spark.read.format(fmt).load(folder).select(F.col("value").cast("string").alias("value"))
+
+
+def visit_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per visit of the lake: entry, times, pages, products and transactions."""
+    return visits.visit_summary(lake(spark, root))
+
+
+def revenue_by_acquisition_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Sales credited to the channel of the buyer's first hit."""
+    return visits.revenue_by_acquisition_channel(lake(spark, root))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from hitlake.plans import jobs, reports
+from hitlake.plans import jobs, reports, visits
 from oracle import assert_same_multiset, duck, duck_rows, spark_rows
 
 # (job, SQL, whether the SQL fixes the row order)
@@ -33,6 +33,8 @@ CASES = [
     (jobs.lake_repeat_counts, reports.REPEAT_COUNTS_SQL, False),
     (jobs.first_hit_per_visit, reports.FIRST_HIT_PER_VISIT_SQL, False),
     (jobs.read_lake_snapshot, reports.LAKE_ROWS_SQL, False),
+    (jobs.visit_summary, visits.VISIT_SUMMARY_SQL, False),
+    (jobs.revenue_by_acquisition_channel, visits.REVENUE_BY_ACQUISITION_CHANNEL_SQL, False),
     (jobs.page_hits, reports.PAGE_HITS_SQL, False),
     (jobs.daily_traffic, reports.DAILY_TRAFFIC_SQL, True),
     (jobs.ecommerce_funnel, reports.ECOMMERCE_FUNNEL_SQL, True),
