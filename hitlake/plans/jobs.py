@@ -324,6 +324,11 @@ def visit_summary(spark: SparkSession, root: str) -> DataFrame:
     return visits.visit_summary(lake(spark, root))
 
 
+def products_viewed_together(spark: SparkSession, root: str) -> DataFrame:
+    """For every product the five others most often viewed in the same visit."""
+    return visits.products_viewed_together(lake(spark, root))
+
+
 def revenue_by_acquisition_channel(spark: SparkSession, root: str) -> DataFrame:
     """Sales credited to the channel of the buyer's first hit."""
     return visits.revenue_by_acquisition_channel(lake(spark, root))

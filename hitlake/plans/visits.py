@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hitlake.plans.reports import FIRST_HIT_PER_VISIT_SQL, first_hit_per_visit
@@ -39,6 +39,42 @@ JOIN ({FIRST_HIT_PER_VISIT_SQL}) f
 """
 
 
+#: Products of one visit that a task pairs with all others of the visit.
+BLOCK = 64
+
+
+def products_viewed_together(lake: DataFrame, k: int = 5) -> DataFrame:
+    """For every product the ``k`` others that most visits viewed too, ties by name.
+
+    Visits are distinct (visitor, visitId) pairs; page hits without a visitor,
+    visit or product are left out. A visit of many products is paired in blocks,
+    so that no task holds all its pairs.
+    """
+    visit = ["fullVisitorId", "visitId"]
+    seen = lake.where(F.col("type") == PAGE).select(*visit, "v2ProductName").dropna().distinct()
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*visit)) / BLOCK).cast("int")
+    seen = seen.withColumn("_blocks", blocks)
+    one = seen.select(*visit, "v2ProductName", F.pmod(F.xxhash64("v2ProductName"), F.col("_blocks")).cast("int").alias("_block"))
+    other = seen.select(*visit, F.col("v2ProductName").alias("also_viewed"), F.explode(F.expr("sequence(0, _blocks - 1)")).alias("_block"))
+    # Each pair is counted in one direction and listed in both.
+    pairs = one.join(other, [*visit, "_block"]).where("v2ProductName < also_viewed").groupBy("v2ProductName", "also_viewed").agg(F.count(F.lit(1)).alias("visits"))
+    both = pairs.select(F.inline(F.array(
+        F.struct("v2ProductName", "also_viewed", "visits"),
+        F.struct(F.col("also_viewed").alias("v2ProductName"), F.col("v2ProductName").alias("also_viewed"), "visits"))))
+    rank = F.row_number().over(Window.partitionBy("v2ProductName").orderBy(F.desc("visits"), "also_viewed"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+PRODUCTS_VIEWED_TOGETHER_SQL = """
+WITH seen AS (SELECT DISTINCT fullVisitorId, visitId, v2ProductName FROM session_lake
+              WHERE type = 'PAGE' AND fullVisitorId IS NOT NULL AND visitId IS NOT NULL AND v2ProductName IS NOT NULL),
+pairs AS (SELECT a.v2ProductName, b.v2ProductName AS also_viewed, count(*) AS visits
+          FROM seen a JOIN seen b USING (fullVisitorId, visitId) WHERE a.v2ProductName <> b.v2ProductName GROUP BY 1, 2)
+SELECT *, row_number() OVER (PARTITION BY v2ProductName ORDER BY visits DESC, also_viewed) AS rank
+FROM pairs QUALIFY rank <= 5
+"""
+
+
 def revenue_by_acquisition_channel(lake: DataFrame) -> DataFrame:
     """Orders and revenue by currency and by the channel that first brought the buyer to the shop.
 

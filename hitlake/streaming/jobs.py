@@ -11,6 +11,8 @@ or skipping a row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,6 +179,26 @@ def start_live_reports(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def catch_up_live_reports(spark: SparkSession, lake_path: str, work: str, files: int) -> DataFrame:
+    """Bring the four headline live reports up to date on a long lake, at most ``files`` files a micro-batch.
+
+    Checkpoints and results are kept in ``work``; a repeated call goes on from
+    there, and readers find the last complete results at any time. Returns all
+    results in one table, one row per figure: report, metric, name (the channel
+    or product, NULL for totals) and value.
+    """
+    stream = read_lake(spark, lake_path, streaming=True, maxFilesPerTrigger=str(files)).select(*LAKE_COLUMNS)
+    reports = [make(stream) for make in live.LIVE_REPORTS.values()]
+    await_all(start_reports(reports, work, AVAILABLE_NOW).values())
+    figures = []
+    for report in reports:
+        result = read_snapshot(spark, report, f"{work}/{report.name}/snapshot")
+        name = next((F.col(c) for c, kind in result.dtypes if kind == "string"), F.lit(None).cast("string"))
+        figures += [result.select(F.lit(report.name.removeprefix("live_")).alias("report"), F.lit(c).alias("metric"), name.alias("name"), F.col(c).alias("value"))
+                    for c, kind in result.dtypes if kind == "bigint"]
+    return reduce(DataFrame.unionByName, figures)
+
+
 def start_ingest(spark: SparkSession, topic_path: str | None, country_map, lake_path: str, checkpoint: str,
                  dedup: bool = False, topic_format: str = "parquet", lake_format: str = "parquet",
                  trigger: dict | None = None, **options: str):

@@ -35,6 +35,7 @@ CASES = [
     (jobs.read_lake_snapshot, reports.LAKE_ROWS_SQL, False),
     (jobs.visit_summary, visits.VISIT_SUMMARY_SQL, False),
     (jobs.revenue_by_acquisition_channel, visits.REVENUE_BY_ACQUISITION_CHANNEL_SQL, False),
+    (jobs.products_viewed_together, visits.PRODUCTS_VIEWED_TOGETHER_SQL, False),
     (jobs.page_hits, reports.PAGE_HITS_SQL, False),
     (jobs.daily_traffic, reports.DAILY_TRAFFIC_SQL, True),
     (jobs.ecommerce_funnel, reports.ECOMMERCE_FUNNEL_SQL, True),

@@ -360,3 +360,23 @@ def test_salted_payload_dedup_keeps_one_per_value(spark, odd, scratch):
     got = [None if r["value"] is None else bytes(r["value"]) for r in spark.read.parquet(f"{scratch}/out").collect()]
     want = {None if r["value"] is None else bytes(r["value"]) for r in msgs.collect()}
     assert len(got) == len(want) and set(got) == want
+
+
+def test_catch_up_in_steps_equals_the_batch_reports(spark, odd, scratch):
+    from hitlake.streaming.jobs import catch_up_live_reports
+
+    lake = spark.read.parquet(f"{odd}/session_lake.parquet").select(*LAKE_COLUMNS)
+    early, late = lake.randomSplit([0.6, 0.4], seed=1)
+    for part in (early, late):
+        part.repartition(4).write.mode("append").parquet(f"{scratch}/lake")
+        rows = catch_up_live_reports(spark, f"{scratch}/lake", f"{scratch}/reports", files=1)
+    want = Counter()
+    for name, metrics in [("traffic_totals", ["product_views", "unique_visitors"]), ("visitors_by_channel", ["unique_visitors"]),
+                          ("top_products_by_views", ["product_views"]), ("top_products_by_visitors", ["unique_view_count"])]:
+        for row in getattr(reports, name)(lake).collect():
+            label = next((x for x in row if isinstance(x, str)), None)
+            want.update((name, metric, label, row[metric]) for metric in metrics)
+    assert Counter(tuple(r) for r in rows.collect()) == want
+    # One batch for every file, four after each append.
+    batches = spark.read.text(f"{scratch}/reports/live_traffic_totals/checkpoint/offsets/7").count()
+    assert batches > 0
