@@ -147,12 +147,16 @@ def extract(page: str | None, weights: Weights) -> str:
 
 
 def labelled_pages(pages: DataFrame, html_col: str = "html", sample: int = 400) -> list[str]:
-    """At most `sample` pages that mark their main text, to learn weights from.
+    """At most `sample` different pages that mark their main text, to learn weights from.
 
-    They are the first by a hash of the page, so the choice depends on no order of rows.
+    They are the first by a hash of the page, so the choice depends on no order of
+    rows. Hashes are compared first, so that only the chosen pages leave their tasks.
     """
-    marked = pages.where(F.col(html_col).rlike(r"(?i)<article[\s>]") & (F.length(html_col) < 100_000)).select(F.col(html_col).alias("html"))
-    return [row.html for row in marked.orderBy(F.xxhash64("html"), "html").limit(sample).collect()]
+    marked = pages.where(F.col(html_col).rlike(r"(?i)<article[\s>]") & (F.length(html_col) < 100_000)).select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash"))
+    last = marked.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    if last is None:
+        return []
+    return [row.html for row in marked.where(F.col("hash") <= last).groupBy("hash").agg(F.min("html").alias("html")).collect()]
 
 
 def main_text(pages: DataFrame, weights: Weights, id_col: str = "page_id", html_col: str = "html", keep: tuple[str, ...] = ()) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.components import connected_components
 from hitlake.llm.language import UNKNOWN, detect_languages, learn
-from hitlake.llm.main_text import extract, learn_weights
+from hitlake.llm.main_text import extract, labelled_pages, learn_weights
 from hitlake.llm.near_duplicates import near_duplicate_groups
 from hitlake.llm.packing import pack
 from hitlake.llm.repeated_lines import remove_repeated_lines
@@ -227,3 +227,12 @@ def test_main_text_leaves_out_what_surrounds_it():
     plain = page.format("<div class='cookie-notice'><p>We use cookies</p></div><div><p>First line of text<p>Second line</div><div id=comments><p>I like it so very much</div>")
     assert extract(plain, weights) == "First line of text\nSecond line"
     assert [extract(p, weights) for p in (None, "", "<p>a < b")] == ["", "", "a < b"]
+
+
+def test_labelled_pages_are_different_ones(spark):
+    # Made-up pages: many copies of one, some of their own, and some that mark no main text.
+    pages = ["<article>copy</article>"] * 50 + [f"<article>page {i}</article>" for i in range(9)] + ["<p>unmarked</p>", "", None]
+    df = spark.createDataFrame([(p,) for p in pages], "html string")
+    assert sorted(labelled_pages(df)) == sorted({p for p in pages if p and "article" in p})
+    assert len(labelled_pages(df, sample=4)) == 4
+    assert labelled_pages(df.where("html = ''")) == []
