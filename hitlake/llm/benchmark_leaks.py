@@ -49,7 +49,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     length) in words, and `items` the distinct ids of those items. A window is 10
     consecutive words of an item; an item of fewer words is one window. Null and
     empty texts have no words and no hits, items without an id still hit, and
-    exactly repeated rows of a document give one row.
+    repeated rows of a document give one row. Documents without an id are not
+    searched: they have no hits, and those of equally many words give one row.
     """
     documents = docs.select(docs[id_col].alias("doc"), docs[text_col].alias("text"))
     wanted = items.select(items[item_col].alias("item"), words(items[item_text_col]).alias("words")).where("size(words) > 0")

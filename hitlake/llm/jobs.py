@@ -84,10 +84,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document in one of 40 shards of equal row counts, equal texts together."""
-    facts = read_table(spark, root, "documents").select(
-        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("bigint").alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.unhex(F.md5("text")).alias("same_text")).checkpoint()
-    shards = shard_linked(facts, "doc_id", "same_text", 40)
-    return facts.drop("same_text").join(shards, "doc_id").select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("bigint").alias("size")
+    facts = F.struct("doc_id", size, F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")).alias("document")
+    # The facts of a document serve as its id, so that rows without an id and repeated ones are placed each.
+    documents = read_table(spark, root, "documents").select(facts, F.unhex(F.md5("text")).alias("same_text")).checkpoint()
+    return shard_linked(documents, "document", "same_text", 40).select("document.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -3,8 +3,9 @@
 A document is the set of its word shingles, and its signature holds the least of
 each of 32 hashes over that set. Two signatures that differ in at most 15 places
 differ at most once in one of their 8 chunks, so leaving out each place of each
-chunk in turn gives 32 keys of which such a pair shares one. Documents with a
-similarity of 0.8 are that close but for about one pair in a million.
+chunk in turn gives 32 keys of which such a pair shares one. Of documents with a
+similarity of 0.8, one pair in 7000 differs in more places; most of these share a
+key all the same and are compared too, so that about one pair in a million is missed.
 
 Documents that share keys form families, whose full shingle sets are then
 compared. Large families are compared in blocks, so that no task holds one whole.
@@ -26,6 +27,8 @@ PLACES = 32
 CHUNKS = 8
 #: Places in which signatures of a pair may differ: one for each chunk, and one less than another.
 DISTANCE = 2 * CHUNKS - 1
+#: Places in which a pair that shares a key may differ and still be compared on full sets.
+FARTHEST = 20
 #: Documents that share a key are compared with each other up to this number, and linked to the first of them beyond it.
 NARROW = 32
 #: Documents of a family in a block.
@@ -96,7 +99,7 @@ def _prints(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _close(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) in arrays of (doc, signature) whose signatures are within DISTANCE."""
+    """Pairs (a, b) in arrays of (doc, signature) whose signatures are within FARTHEST."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +107,7 @@ def _close(buckets: DataFrame) -> DataFrame:
             for members in batch.column(0):
                 docs = members.values.field("doc").to_numpy()
                 signs = members.values.field("signature").flatten().to_numpy().reshape(len(docs), PLACES)
-                a, b = np.nonzero(np.triu((signs[:, None] != signs[None]).sum(2) <= DISTANCE, 1))
+                a, b = np.nonzero(np.triu((signs[:, None] != signs[None]).sum(2) <= FARTHEST, 1))
                 left.append(docs[a])
                 right.append(docs[b])
             if left:
@@ -153,11 +156,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
 
     Two documents are linked if their shingle sets share at least `percent` of
     their union. Documents without words are linked with nothing. Ids must be
-    integers and not null; rows that repeat an id are taken as copies of one document.
+    integers; rows that repeat an id are taken as copies of one document. A row
+    without an id gets the component of an equal text, or null if there is none.
     """
     source = docs.select(docs[id_col].cast("bigint").alias("doc"), docs[text_col].alias("text"))
     prints = _prints(source, words).checkpoint()
-    classes = prints.where("n_shingles > 0").groupBy("n_shingles", "whole", "check").agg(F.min("doc").alias("first"), F.min_by("signature", "doc").alias("signature")).checkpoint()
+    classes = prints.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("n_shingles", "whole", "check").agg(F.min("doc").alias("first"), F.min_by("signature", "doc").alias("signature")).checkpoint()
     families = _families(classes.select(F.col("first").alias("doc"), "signature"))
     linked = connected_components(_links(source, families, words, percent))
     named = classes.join(linked, classes["first"] == linked["node"], "left").select("n_shingles", "whole", "check", F.coalesce("component", "first").alias("component"))

@@ -162,6 +162,7 @@ def _windows(text: pa.Scalar, anchors: pa.Scalar, copied: pa.Scalar) -> Rows | N
     words = words_of(text.as_py().encode())[2]
     near = np.zeros(len(words) + 1, np.int64)
     places = np.frombuffer(anchors.as_py(), np.int32)
+    places = places[places < len(words)]  # a longer text may have the same id
     np.add.at(near, np.maximum(places - PERIOD + 1, 0), 1)
     np.add.at(near, places + 1, -1)
     at = np.flatnonzero(np.cumsum(near)[: max(0, len(words) - WINDOW + 1)])
@@ -173,16 +174,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A word is removed if it lies in a window whose words also start at an earlier
     place: in a document with a smaller id, or further up in the same one. Words
-    are runs of anything but ASCII white space. Ids must be integers and not null;
-    rows that repeat an id are taken as one document. Null texts have no words.
+    are runs of anything but ASCII white space. Ids must be integers; rows that
+    repeat an id are taken as one document, and rows without an id, which have no
+    place in the order, stay whole. Null texts have no words.
     """
     source = docs.select(docs[id_col].cast("bigint").alias("doc"), docs[text_col].alias("text"))
-    digests = source.where("text IS NOT NULL").select("doc", F.unhex(F.md5("text")).alias("digest"))
+    placed = source.where("doc IS NOT NULL")
+    digests = placed.where("text IS NOT NULL").select("doc", F.unhex(F.md5("text")).alias("digest"))
     original = digests.groupBy("digest").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("last > original")
     copies = digests.join(original, "digest").where("doc > original").select("doc", "original").distinct()
 
-    repeated = _found(_hashed(source, _anchors, _repeated), _repeated).withColumnRenamed("at", "anchors")
-    near = source.join(repeated, "doc", "left").join(copies, "doc", "left").select("doc", "text", "anchors", "original")
+    repeated = _found(_hashed(placed, _anchors, _repeated), _repeated).withColumnRenamed("at", "anchors")
+    near = placed.join(repeated, "doc", "left").join(copies, "doc", "left").select("doc", "text", "anchors", "original")
     later = _found(_hashed(near, _windows, _later), _later).withColumnRenamed("at", "later")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,8 +198,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                     words = []
                 elif starts.is_valid:
                     cover = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(cover, np.frombuffer(starts.as_py(), np.int32), 1)
-                    np.add.at(cover, np.frombuffer(starts.as_py(), np.int32) + WINDOW, -1)
+                    places = np.frombuffer(starts.as_py(), np.int32)
+                    places = places[places + WINDOW <= len(words)]
+                    np.add.at(cover, places, 1)
+                    np.add.at(cover, places + WINDOW, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(cover[:-1]) == 0)]
                 gone.append(total[-1] - len(words))
                 kept.append(b" ".join(words).decode())

@@ -69,7 +69,8 @@ def shard_linked(docs: DataFrame, id_col: str, group_col: str, shards: int, roun
 
     Documents with the same group are linked; a null group links nothing. A group
     larger than a shard fills as few shards as it can. Row counts are at most one
-    apart. Ids should be unique: rows that repeat an id are placed each.
+    apart. Ids can be of any type that sorts; rows that repeat an id, or have none,
+    are placed each.
     """
     rows = docs.select(docs[id_col].alias("id"), docs[group_col].alias("grp"))
     linked = rows.where("grp IS NOT NULL").groupBy("grp").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("grp", F.lit(True).alias("linked"))

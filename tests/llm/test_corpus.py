@@ -236,3 +236,28 @@ def test_labelled_pages_are_different_ones(spark):
     assert sorted(labelled_pages(df)) == sorted({p for p in pages if p and "article" in p})
     assert len(labelled_pages(df, sample=4)) == 4
     assert labelled_pages(df.where("html = ''")) == []
+
+
+def test_rows_without_an_id_and_repeated_ids(spark):
+    # Made-up rows: one text under several ids, without one, and one id with a long and a short text.
+    text = "\n".join(f"line {i} of this text" for i in range(30))
+    other = "\n".join(f"some {i} more words" for i in range(30))
+    rows = [(1, text), (2, text), (2, text), (None, text), (None, text), (None, other), (None, None), (3, text + other), (3, "short one"), (None, other + " end")]
+    docs = spark.createDataFrame([(i, t, None, None) for i, t in rows], DOCS)
+
+    lines = remove_repeated_lines(docs).collect()
+    assert len(lines) == len(rows) and all(r.n_removed == 0 for r in lines if r.doc_id is None) and [r.text for r in lines if r.doc_id == 2] == ["", ""]
+
+    passages = remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in passages if r.n_words > 2) == [(0, 120, 0), (0, 121, 0), (0, 150, 0), (0, 150, 0), (1, 150, 0), (2, 150, 150), (2, 150, 150), (3, 269, 149)]
+    assert [r.text for r in passages if r.n_words == 2] == ["short one"]
+
+    groups = [(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()]
+    assert sorted(c or 0 for i, c in groups if i is None) == [0, 0, 0, 1, 1] and {c for i, c in groups if i == 2} == {1}
+
+    leaks = find_leaks(docs, spark.createDataFrame([(None, text), (9, text)], "item_id bigint, text string")).collect()
+    assert {r.doc_id for r in leaks if r.hits} == {1, 2, 3} and [r["items"] for r in leaks if r.doc_id == 1] == [[9]]
+
+    placed = shard_linked(docs, "doc_id", "text", 3).collect()
+    assert len(placed) == len(rows) and sorted((r.shard, r.slot) for r in placed) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2)]
+    assert pack(docs, VOCABULARY).where("start = 0").count() == len(rows)
