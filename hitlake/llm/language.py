@@ -14,13 +14,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Counters that n-grams are hashed into, for each language.
 BUCKETS = 1 << 15
-#: Labelled documents that each language is learned from, at most.
+#: Labelled documents that a language is learned from, if it has more: this many, give or take chance.
 SAMPLE = 500
 #: Log likelihood, for each log of the n-gram count, that another language must add.
 PENALTY = 6.0
@@ -59,14 +59,18 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
 
 
 def learn(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
-    """Learn each language from at most `sample` of its documents, the first by a hash of their id.
+    """Learn each language from about `sample` of its documents, chosen by a hash of their id, or from all if it has fewer.
 
     Rows without a language or text are not used. Without any others the model
     is empty and knows no language.
     """
     known = labelled.select(labelled[id_col].alias("id"), labelled[lang_col].alias("lang"), labelled[text_col].alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = known.select("lang", "id").withColumn("n", F.row_number().over(first)).where(F.col("n") <= sample).select("lang", "id")
+    # One row for each language reaches the driver. Texts are chosen where they are read and never shuffled.
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
+    if not sizes:
+        return Model([], np.zeros((BUCKETS, 0), np.float32))
+    highest = F.create_map(*(F.lit(x) for row in sizes for x in (row.lang, min((sample << 64) // row.n, (1 << 64) - 1) - (1 << 63))))
+    chosen = known.where(F.xxhash64("id") <= highest[F.col("lang")])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -79,7 +83,7 @@ def learn(labelled: DataFrame, sample: int = SAMPLE, id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(at), pa.string()), pa.array(at), pa.array(counts[at])], ["lang", "bucket", "n"])
 
     # At most BUCKETS rows for each language reach the driver.
-    totals = known.join(chosen, ["lang", "id"]).select("lang", "text").mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    totals = chosen.select("lang", "text").mapInArrow(count, "lang string, bucket bigint, n bigint").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(totals["lang"].to_pylist()))
     counts = np.full((BUCKETS, len(languages)), 0.1)
     rank = {lang: i for i, lang in enumerate(languages)}
