@@ -11,6 +11,12 @@ def _linked_to_least(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each a of edges (a, b) has one b, which is no a itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 0 AND up + down > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row (node, component) for each node of edges (a, b); a component is named by its least node.
 
@@ -19,13 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the checkpoint folder. Loops are ignored, so a node with no other edge has no row.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
-    before = None
-    while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = state
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = both.join(_linked_to_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = both.join(_linked_to_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = large.join(_linked_to_least(large), "a").select("a", "b", "least")
         edges = small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(small.select("a", F.col("least").alias("b"))).where("a > b").distinct().checkpoint()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
