@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.jobs import vocabulary
-from hitlake.llm.language import UNKNOWN, detect_languages, learn
+from hitlake.llm.language import UNKNOWN, detect_languages, learn, with_letters
 from hitlake.llm.near_duplicates import near_duplicate_groups
 from hitlake.llm.packing import pack
 from hitlake.llm.repeated_lines import remove_repeated_lines
@@ -21,7 +21,10 @@ from hitlake.sources.catalog import read_table, run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or letters."""
-    found = detect_languages(docs, learn(docs), into="__language")
+    model = learn(docs)
+    if not model.languages:  # no document is labelled, so none can be told from those in no language
+        return with_letters(docs)
+    found = detect_languages(docs, model, into="__language")
     return found.where(F.col("__language.lang_pred") != UNKNOWN).select(*docs.columns)
 
 

@@ -127,6 +127,17 @@ def proportions(text: str | None, model: Model) -> dict[str, float]:
     return {model.languages[i]: share for share, i in ranked}
 
 
+def with_letters(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents whose text has letters, in whatever language."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([any(map(str.isalpha, text.as_py() or "")) for text in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def detect_languages(docs: DataFrame, model: Model, text_col: str = "text", into: str = "language") -> DataFrame:
     """The documents with a column added: `lang_pred`, its share as `score`, and all `languages`, largest share first.
 

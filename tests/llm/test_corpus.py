@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.components import connected_components
 from hitlake.llm.language import UNKNOWN, detect_languages, learn
@@ -175,6 +176,13 @@ def test_languages_and_their_mixtures(spark, none):
     assert detect_languages(none, model).count() == 0 and empty.languages == []
 
 
+def test_documents_stay_when_none_is_labelled(spark):
+    rows = [(1, "some words"), (2, "слова"), (3, "12 %% 3"), (4, ""), (5, None), (None, "é")]
+    frame = spark.createDataFrame([(i, t, None) for i, t in rows], "doc_id bigint, text string, lang string")
+    kept = corpus_pipeline.known_language(spark, frame, "")
+    assert kept.columns == frame.columns and {r.text for r in kept.collect()} == {"some words", "слова", "é"}
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     # All credentials here are made up for the test.
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
