@@ -16,6 +16,7 @@ from hitlake.llm.language import UNKNOWN, detect_languages, learn, with_letters
 from hitlake.llm.near_duplicates import near_duplicate_groups
 from hitlake.llm.packing import pack
 from hitlake.llm.repeated_lines import remove_repeated_lines
+from hitlake.llm.rows import numbered
 from hitlake.sources.catalog import read_table, run_dir
 
 
@@ -44,8 +45,9 @@ def first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark")).where(F.size("hits") > 0).select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs, "__row")
+    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col="__row", unique=True).where(F.size("hits") > 0).select("__row")
+    return rows.join(leaks, "__row", "left_anti").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

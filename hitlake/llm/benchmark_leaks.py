@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hitlake.llm.rows import numbered
+
 #: Words in a window.
 WINDOW = 10
 #: Words in a hashed run.
@@ -42,17 +44,18 @@ def _fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
     return df.withColumns(smallest).drop(*(f"runs{k}" for k in runs))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", unique: bool = False) -> DataFrame:
     """One row per document: id, `n_words`, `hits` and `items`.
 
     `hits` are the windows that the document shares with an item, as (start,
     length) in words, and `items` the distinct ids of those items. A window is 10
     consecutive words of an item; an item of fewer words is one window. Null and
-    empty texts have no words and no hits, items without an id still hit, and
-    repeated rows of a document give one row. Documents without an id are not
-    searched: they have no hits, and those of equally many words give one row.
+    empty texts have no words and no hits, and items without an id still hit.
+    Rows without an id and rows that repeat one are searched each. With `unique`,
+    every row has an id of its own, and rows are not numbered to tell them apart.
     """
-    documents = docs.select(docs[id_col].alias("doc"), docs[text_col].alias("text"))
+    documents = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
+    documents = documents.withColumn("doc", F.col("id")) if unique else numbered(documents, "doc")
     wanted = items.select(items[item_col].alias("item"), words(items[item_text_col]).alias("words")).where("size(words) > 0")
     wanted = wanted.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
     # Items shorter than a window add window lengths of their own, at most nine.
@@ -70,9 +73,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     shared = prints.join(marks.select("print").distinct(), "print").groupBy("doc").agg(F.collect_set("print").alias("shared"))
 
     # The windows behind them, compared word by word.
-    near = documents.join(shared, "doc", "left").select("doc", "shared", words(F.col("text")).alias("all_words"))
-    near = near.select("doc", "shared", F.size("all_words").cast("bigint").alias("n_words"), F.expr("IF(shared IS NULL, CAST(array() AS array<string>), all_words)").alias("words"))
-    near = _fingerprints(near, lengths).select("doc", "n_words", F.explode_outer(F.concat(*(F.expr(windows(n, "array_contains(shared, p)")) for n in lengths))).alias("w")).select("doc", "n_words", "w.start", "w.length", "w.window")
+    near = documents.join(shared, "doc", "left").select("doc", "id", "shared", words(F.col("text")).alias("all_words"))
+    near = near.select("doc", "id", "shared", F.size("all_words").cast("bigint").alias("n_words"), F.expr("IF(shared IS NULL, CAST(array() AS array<string>), all_words)").alias("words"))
+    near = _fingerprints(near, lengths).select("doc", "id", "n_words", F.explode_outer(F.concat(*(F.expr(windows(n, "array_contains(shared, p)")) for n in lengths))).alias("w")).select("doc", "id", "n_words", "w.start", "w.length", "w.window")
     hits = near.join(marks.select("window", "item", F.lit(True).alias("hit")).distinct(), "window", "left")
-    return hits.groupBy("doc", "n_words").agg(
-        F.collect_set(F.when(F.col("hit"), F.struct("start", "length"))).alias("hits"), F.collect_set("item").alias("items")).withColumnRenamed("doc", id_col)
+    return hits.groupBy("doc", "id", "n_words").agg(
+        F.collect_set(F.when(F.col("hit"), F.struct("start", "length"))).alias("hits"), F.collect_set("item").alias("items")).drop("doc").withColumnRenamed("id", id_col)

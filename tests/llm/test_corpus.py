@@ -183,6 +183,14 @@ def test_documents_stay_when_none_is_labelled(spark):
     assert kept.columns == frame.columns and {r.text for r in kept.collect()} == {"some words", "слова", "é"}
 
 
+def test_only_rows_with_a_benchmark_passage_go(spark, scratch):
+    passage = " ".join(f"word{i}" for i in range(12))
+    spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(1, passage), (1, "other text"), (None, f"before {passage}"), (None, "more text"), (None, None), (2, "text")]
+    kept = corpus_pipeline.without_benchmarks(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), scratch)
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "other text"), (None, "more text"), (None, None), (2, "text")}
+
+
 def test_secrets_are_confirmed_by_structure(spark):
     # All credentials here are made up for the test.
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
@@ -264,7 +272,8 @@ def test_rows_without_an_id_and_repeated_ids(spark):
     assert sorted(c or 0 for i, c in groups if i is None) == [0, 0, 0, 1, 1] and {c for i, c in groups if i == 2} == {1}
 
     leaks = find_leaks(docs, spark.createDataFrame([(None, text), (9, text)], "item_id bigint, text string")).collect()
-    assert {r.doc_id for r in leaks if r.hits} == {1, 2, 3} and [r["items"] for r in leaks if r.doc_id == 1] == [[9]]
+    assert len(leaks) == len(rows) and [r["items"] for r in leaks if r.doc_id == 1] == [[9]]
+    assert sorted(r.doc_id or 0 for r in leaks if r.hits) == [0, 0, 1, 2, 2, 3]
 
     placed = shard_linked(docs, "doc_id", "text", 3).collect()
     assert len(placed) == len(rows) and sorted((r.shard, r.slot) for r in placed) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2)]
