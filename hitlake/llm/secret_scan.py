@@ -4,13 +4,14 @@ Assignments such as ``password = ...``, access key ids and long hex strings are
 reported by their pattern. Base64 and hex strings are also decoded, and what
 they hold is parsed: signed tokens by their JSON header, private keys by the
 nested lengths of their DER or OpenSSH encoding, and encoded text by looking for
-further credentials in it. Only strings that parse are reported as such.
+further credentials of all kinds in it. Only strings that parse are reported as such.
 """
 
 from __future__ import annotations
 
 import base64
 import binascii
+import itertools
 import json
 import re
 from collections.abc import Iterator
@@ -22,12 +23,16 @@ from pyspark.sql import DataFrame
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("signed_token", "private_key", "encoded_secret")
 KINDS = PATTERN_KINDS + CONFIRMED_KINDS
+#: How often a text may be encoded, one time over another, for credentials in it to be found.
+DEPTH = 4
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: In quoted strings, as in JSON, line breaks and slashes may stand after backslashes.
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]+|\\+[nr/])++)-----END \1-----")
+_BREAK = re.compile(r"\\+[nr]|[\\\s]+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}(?![0-9A-Fa-f])")
 
@@ -104,7 +109,17 @@ def _pattern_spans(text: str) -> Iterator[Span]:
         yield (*found.span(), "hex")
 
 
-def _confirmed_spans(text: str) -> Iterator[Span]:
+def _holds_secret(data: bytes, depth: int) -> bool:
+    """Whether bytes are text with a credential of any kind in it."""
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
+        return False
+    return any(True for _ in itertools.chain(_pattern_spans(text), _confirmed_spans(text, depth)))
+
+
+def _confirmed_spans(text: str, depth: int = DEPTH) -> Iterator[Span]:
+    """Credentials that parse, also in text that is encoded up to `depth` times."""
     if "eyJ" in text:
         for found in _SIGNED.finditer(text):
             head, body, _ = found.group().split(".")
@@ -112,7 +127,7 @@ def _confirmed_spans(text: str) -> Iterator[Span]:
                 yield (*found.span(), "signed_token")
     if "PRIVATE KEY-----" in text:
         for found in _PEM.finditer(text):
-            if is_private_key(_decode64("".join(found[2].split())) or b""):
+            if is_private_key(_decode64(_BREAK.sub("", found[2])) or b""):
                 yield (*found.span(), "private_key")
     for pattern, decode in ((_BASE64, _decode64), (_LONG_HEX, lambda x: bytes.fromhex(x[: len(x) // 2 * 2]))):
         for found in pattern.finditer(text):
@@ -121,7 +136,7 @@ def _confirmed_spans(text: str) -> Iterator[Span]:
                 continue
             if is_private_key(data):
                 yield (*found.span(), "private_key")
-            elif data.isascii() and any(True for _ in _pattern_spans(data.decode("ascii"))):
+            elif depth and _holds_secret(data, depth - 1):
                 yield (*found.span(), "encoded_secret")
 
 

@@ -235,6 +235,22 @@ def test_packing_loses_no_token(docs, none):
     assert pack(none, VOCABULARY).count() == 0
 
 
+def test_secrets_in_encoded_and_quoted_text():
+    # All credentials here are made up for the test.
+    encode = lambda text: base64.b64encode(text.encode()).decode()
+    number = b"\x02\x02\xff\xff"
+    body = base64.b64encode(b"\x30\x33\x02\x01\x00" + number * 12).decode()
+    assert "/" in body
+    pem = f"-----BEGIN RSA PRIVATE KEY-----\n{body[:40]}\n{body[40:]}\n-----END RSA PRIVATE KEY-----"
+    token = f"{encode(json.dumps({'alg': 'none'})).rstrip('=')}.{encode(json.dumps({'sub': 'nobody'})).rstrip('=')}."
+    for quoted in (pem, json.dumps(pem)[1:-1], json.dumps(json.dumps(pem))[3:-3], json.dumps(pem)[1:-1].replace("/", "\\/")):
+        assert (4, 4 + len(quoted), "private_key") in find_secrets(f"é: '{quoted}'")
+    for text in (pem, json.dumps({"key": pem}), token, "clé: password = correct-horse-battery", encode(encode(pem))):
+        hidden = encode(text)
+        assert (3, 3 + len(hidden), "encoded_secret") in find_secrets(f"é: {hidden}"), text
+    assert find_secrets(encode("Nothing is hidden in this très long text")) == []
+
+
 def test_main_text_leaves_out_what_surrounds_it():
     page = "<html><head><title>T</title><script>var a='<p>'</script></head><body><nav><a>Home</a></nav>{}<footer>All rights reserved here</footer>"
     marked = page.format("<article><h1>Head</h1><p>Some <b>words &amp; more\n of them<br>next<p>Last one here</article>")
