@@ -38,9 +38,15 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: the one with the smallest id."""
-    others = near_duplicate_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Rows are grouped by their texts alone, whether their ids are set, repeated or missing.
+    """
+    rows = numbered(docs, "__row")
+    groups = near_duplicate_groups(rows, id_col="__row").join(rows.select("__row", "doc_id"), "__row").checkpoint()
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row")).alias("first")).select("first.__row")
+    others = groups.select("__row").join(first, "__row", "left_anti")
+    return rows.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -183,6 +183,16 @@ def test_documents_stay_when_none_is_labelled(spark):
     assert kept.columns == frame.columns and {r.text for r in kept.collect()} == {"some words", "слова", "é"}
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark):
+    # Made-up rows: near copies with an id, with the same one and without one, and two texts that share an id.
+    words, others = ([f"{kind}{i}" for i in range(80)] for kind in ("word", "other"))
+    near = " ".join([*words, "end"])
+    rows = [(7, " ".join(words)), (5, near), (5, near), (None, " ".join(words)), (None, f"{near} of it"), (5, "a text of its own"), *[(None, " ".join(others[i:])) for i in (0, 0, 1)]]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    kept = [(r.doc_id, r.text) for r in corpus_pipeline.first_of_near_copies(spark, frame, "").collect()]
+    assert len(kept) == 3 and {(5, near), (5, "a text of its own")} < set(kept) and [t.split()[-1] for i, t in kept if i is None] == ["other79"]
+
+
 def test_only_rows_with_a_benchmark_passage_go(spark, scratch):
     passage = " ".join(f"word{i}" for i in range(12))
     spark.createDataFrame([(1, passage)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
