@@ -2,7 +2,8 @@
 
 Words score positive and tags negative. How much a tag costs, and whether the
 words inside an element count at all, is learned from pages whose main text is
-marked. One linear scan then finds the contiguous region with the largest sum.
+marked. A linear scan then finds the contiguous region with the largest sum, and a
+second one lets adverts and the like inside the article cost nothing.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that end an open paragraph.
 _ENDS_P = frozenset("address article aside blockquote center details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+#: Elements within one paragraph or item of an article.
+_PARAGRAPH = _INLINE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd td th tr pre".split())
 #: Elements that main text and its surroundings both use; only their class, id or role tells which.
 _PLAIN = _INLINE | frozenset("html body div span section p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tbody thead tr td th blockquote pre figure figcaption center".split())
 #: Names that say, before any page is seen, that an element is not main text.
@@ -32,6 +35,12 @@ _BESIDE = re.compile(r"(?:^|[^a-z])(?:nav|navbar|navigation|menu|header|masthead
 #: Words do not count under an element whose log odds are below this.
 BESIDE = -1.0
 Weights = dict[str, tuple[float, float]]
+#: Where an element begins in its page, its tag, and what it is known by.
+Element = tuple[int, str, tuple[str, ...]]
+#: All open elements, outermost first.
+Path = tuple[Element, ...]
+#: Score of a text or tag, how many texts that count end there, and its path if it is left out of the text.
+Step = tuple[float, int, Path]
 
 
 def _names(tag: str, attributes: str) -> list[str]:
@@ -40,40 +49,40 @@ def _names(tag: str, attributes: str) -> list[str]:
     return [*([] if tag in _PLAIN else [tag]), *(f"{tag}.{n}" for n in found)]
 
 
-def _events(page: str) -> Iterator[tuple[str, tuple[str, ...], str]]:
-    """Texts and tags in page order: kind ("text", "open" or "close"), names of all open elements, and the text or tag."""
-    stack: list[tuple[str, list[str]]] = []
+def _events(page: str) -> Iterator[tuple[str, tuple[str, ...], str, Path]]:
+    """Texts and tags in page order: kind ("text", "open" or "close"), names of all open elements, the text or tag, and these elements."""
+    stack: list[Element] = []
     at = 0
 
     def names() -> tuple[str, ...]:
-        return tuple(dict.fromkeys(n for _, own in stack for n in own))
+        return tuple(dict.fromkeys(n for _, _, own in stack for n in own))
 
     def leave(tag: str) -> None:
         for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] == tag:
+            if stack[i][1] == tag:
                 del stack[i:]
                 return
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            yield "text", names(), page[at : token.start()]
+            yield "text", names(), page[at : token.start()], tuple(stack)
         at = token.end()
         if not token[3]:
             continue
         tag = token[3].lower()
         if token[2]:
-            yield "close", names(), tag
+            yield "close", names(), tag, tuple(stack)
             leave(tag)
             continue
-        if tag in _ENDS_P and any(t == "p" for t, _ in stack):
+        if tag in _ENDS_P and any(t == "p" for _, t, _ in stack):
             leave("p")
-        elif tag in ("li", "td", "th", "tr", "option", "dt", "dd") and stack and stack[-1][0] == tag:
+        elif tag in ("li", "td", "th", "tr", "option", "dt", "dd") and stack and stack[-1][1] == tag:
             stack.pop()
         if tag not in _VOID and not token[4].endswith("/"):
-            stack.append((tag, _names(tag, token[4])))
-        yield "open", names(), tag
+            stack.append((token.start(), tag, tuple(_names(tag, token[4]))))
+        yield "open", names(), tag, tuple(stack)
     if at < len(page):
-        yield "text", names(), page[at:]
+        yield "text", names(), page[at:], tuple(stack)
 
 
 def learn_weights(pages: Iterable[str], marks: frozenset[str] = frozenset({"article"})) -> Weights:
@@ -86,7 +95,7 @@ def learn_weights(pages: Iterable[str], marks: frozenset[str] = frozenset({"arti
     words = [1, 1]
     inside, outside, tags_in, tags_out = Counter(), Counter(), Counter(), Counter()
     for page in pages:
-        for kind, names, value in _events(page or ""):
+        for kind, names, value, _ in _events(page or ""):
             main = not marks.isdisjoint(names)
             if kind == "text":
                 if n := len(value.split()):
@@ -103,44 +112,72 @@ def learn_weights(pages: Iterable[str], marks: frozenset[str] = frozenset({"arti
     }
 
 
+def _best_region(steps: list[Step]) -> tuple[int, int]:
+    """Where the texts of the contiguous steps with the largest sum begin and end."""
+    total = low = best = 0.0
+    low_at = start = end = 0
+    for score, at, _ in steps:
+        total += score
+        if total - low > best:
+            best, start, end = total - low, low_at, at
+        if total < low:
+            low, low_at = total, at
+    return start, end
+
+
+def _holder(texts: list[tuple[int, str, Path]], weights: Weights) -> Element | None:
+    """The element that holds an article, given most of its texts.
+
+    Of the elements around more than half of the words it is the outermost that is
+    known for main text, or else the innermost that can hold several paragraphs.
+    """
+    words: Counter[Element] = Counter()
+    total = 0
+    for _, text, path in texts:
+        n = len(text.split())
+        total += n
+        for element in path:
+            words[element] += n
+    around = sorted(element for element, n in words.items() if 2 * n > total)
+    known = [element for element in around if any(n in weights and weights[n][0] > -BESIDE for n in element[2])]
+    return next(iter(known or [element for element in reversed(around) if element[1] not in _PARAGRAPH]), None)
+
+
 def extract(page: str | None, weights: Weights) -> str:
     """The main text: one line for each block, white space inside a block as one space.
 
     A missing or empty page, or one where no words count as text, gives "".
     """
-    blocks: list[list[str]] = [[]]  # texts of each block that count
-    runs: list[tuple[int, int, float]] = []  # block, texts in it so far, score after each event
     cache: dict[tuple[str, ...], bool] = {}
-    total = low = 0.0
-    low_at = best_from = best_to = 0
-    best = 0.0
 
     def counts(names: tuple[str, ...]) -> bool:
         if names not in cache:
             cache[names] = not any(weights[n][0] < BESIDE if n in weights else _BESIDE.search(n) for n in names)
         return cache[names]
 
-    texts: list[tuple[int, str]] = []
+    texts: list[tuple[int, str, Path]] = []
+    steps: list[Step] = []
     block = 0
-    for kind, names, value in _events(page or ""):
+    for kind, names, value, path in _events(page or ""):
+        beside = not counts(names)
         if kind == "text":
-            if counts(names):
-                texts.append((block, value))
-                total += len(value.split())
-                if total - low > best:
-                    best, best_from, best_to = total - low, low_at, len(texts)
-            else:
-                total -= len(value.split())
+            n = len(value.split())
+            if not beside:
+                texts.append((block, value, path))
+            steps.append((-n if beside else n, len(texts), path if beside else ()))
         else:
-            total -= weights.get(value, (0.0, 0.5))[1]
             if value not in _INLINE:
                 block += 1
             elif value == "br" and texts:
-                texts.append((block, " "))
-        if total < low:
-            low, low_at = total, len(texts)
+                texts.append((block, " ", path))
+            steps.append((-weights.get(value, (0.0, 0.5))[1], len(texts), path if beside else ()))
+    start, end = _best_region(steps)
+    # What is left out anyway does not part the texts of one article.
+    holder = _holder(texts[start:end], weights)
+    if holder and any(holder in path for _, _, path in steps):
+        start, end = _best_region([(0.0 if holder in path else score, at, path) for score, at, path in steps])
     lines: dict[int, list[str]] = {}
-    for number, text in texts[best_from:best_to]:
+    for number, text, _ in texts[start:end]:
         lines.setdefault(number, []).append(text)
     found = (" ".join(html.unescape("".join(parts)).split()) for parts in lines.values())
     return "\n".join(line for line in found if line)

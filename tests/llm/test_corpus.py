@@ -271,6 +271,18 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [extract(p, weights) for p in (None, "", "<p>a < b")] == ["", "", "a < b"]
 
 
+def test_main_text_goes_on_after_an_advert():
+    # Made-up pages with adverts longer than the article text before or after them.
+    page = "<html><body><p>Site name</p><nav>{}</nav>{}<aside>{}</aside><p>Imprint</p></body></html>"
+    many = "buy this now " * 12
+    weights = learn_weights([page.format(many, "<article><h1>Head</h1><p>Some text</article>", many)] * 5)
+    body = "<p>" + "more text " * 20 + "</p>"
+    for advert in (f"<div class='advert'><p>{many}</p></div>", f"<form>{'<input><button>Buy</button>' * 20}</form>"):
+        parts = f"<h1>A headline of five words</h1>{advert}{body}{advert}<p>The last words of it</p>"
+        for held in (f"<article>{parts}</article>", f"<div>{parts}</div>", f"<article><div><h1>A headline of five words</h1></div>{advert}<div>{body}</div>{advert}<p>The last words of it</p></article>"):
+            assert extract(page.format(many, held, many), weights) == "A headline of five words\n" + ("more text " * 20).strip() + "\nThe last words of it", held
+
+
 def test_labelled_pages_are_different_ones(spark):
     # Made-up pages: many copies of one, some of their own, and some that mark no main text.
     pages = ["<article>copy</article>"] * 50 + [f"<article>page {i}</article>" for i in range(9)] + ["<p>unmarked</p>", "", None]
