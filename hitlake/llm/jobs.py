@@ -15,7 +15,9 @@ from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.language import detect_languages, learn
 from hitlake.llm.main_text import labelled_pages, learn_weights, main_text
 from hitlake.llm.near_duplicates import near_duplicate_groups
+from hitlake.llm.near_vectors import near_vector_groups
 from hitlake.llm.packing import pack
+from hitlake.llm.phrases import collocations
 from hitlake.llm.repeated_lines import remove_repeated_lines
 from hitlake.llm.repeated_passages import remove_repeated_passages
 from hitlake.llm.search import search
@@ -101,3 +103,14 @@ def document_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents closest to each document whose id is divisible by 50, by BM25 on whole texts."""
     docs = read_table(spark, root, "documents")
     return search(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Group of nearly equal embeddings for every vector; the first of each is kept."""
+    found = near_vector_groups(read_table(spark, root, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, root, "documents"))
