@@ -15,6 +15,7 @@ from hitlake.schema import FIELD_TYPES, TEXT_SCHEMA
 # White space JSON allows around values.
 JSON_SPACE = " \t\n\r"
 CORRUPT_FLAG = "is_corrupt"
+_END_KEY = "_payload_digest"
 
 # Only what the JSON standard allows is read.
 JSON_READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -62,15 +63,18 @@ def decode_messages(df: DataFrame, keep: Sequence[str] = ("partition", "offset")
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
     text = _payload_text(F.col(value))
-    # Spark's reader stops after the first JSON value. As the one element of an
-    # array the payload must be a single value, and an object must end the text.
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.from_json(listed, T.ArrayType(text_schema), JSON_READ_OPTIONS)
+    # Spark's reader stops after the first JSON value. As the first of two elements
+    # of an array the payload must be a single value, and an object must end the
+    # text. The second holds the payload's digest, which no payload can hold itself,
+    # so that one that closes the array is found out.
+    digest = F.sha2(text, 256)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_KEY}":"'), digest, F.lit('"}]'))
+    parsed = F.from_json(listed, T.ArrayType(T.StructType([*text_schema.fields, T.StructField(_END_KEY, T.StringType(), True)])), JSON_READ_OPTIONS)
     closed = F.rtrim(text, F.lit(JSON_SPACE)).endswith("}")
     once = df.select(*[F.col(k) for k in keep],
-                     F.inline(F.array(F.struct(parsed.alias("_m"), closed.alias("_closed")))))
+                     F.inline(F.array(F.struct(parsed.alias("_m"), closed.alias("_closed"), digest.alias("_digest")))))
     # The output projection goes to the JVM as one list of SQL expressions.
-    corrupt = "(_m IS NULL OR size(_m) != 1 OR get(_m, 0) IS NULL OR NOT _closed)"
+    corrupt = f"(_m IS NULL OR size(_m) != 2 OR get(_m, 0) IS NULL OR NOT _closed OR NOT get(_m, 1).{_END_KEY} <=> _digest)"
     fields = [f"CASE WHEN NOT {corrupt} THEN get(_m, 0).{sql_identifier(f.name)} END AS {sql_identifier(f.name)}"
               for f in text_schema.fields]
     return once.selectExpr(*[sql_identifier(k) for k in keep], f"{corrupt} AS {CORRUPT_FLAG}", *fields)

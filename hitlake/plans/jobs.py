@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.operators import cleaning, messages, relational
-from hitlake.plans import audit, ingest, reports, visits
+from hitlake.plans import audit, ingest, reports, spelling, visitor_days, visits
 from hitlake.plans.exports import topic_rows
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, STRING_FIELDS
 from hitlake.sources.catalog import read_table, run_dir, spread, table_path
@@ -46,6 +46,38 @@ def country_remap(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "country_remap")
 
 
+def visitors_for_date_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors of the 1, 7 and 28 days that end on each day with a hit."""
+    return visitor_days.visitors_by_trailing_days(lake(spark, root), run_dir(spark, "visitor-store"))
+
+
+def ordered_shopping_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Visits that took each shopping step after all earlier ones."""
+    return visits.ordered_shopping_funnel(lake(spark, root))
+
+
+def time_on_site_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Typical and very long times on site per channel, for each day and for all days."""
+    store = run_dir(spark, "time-on-site")
+    visits.store_time_on_site(lake(spark, root), store)
+    return visits.time_on_site_quantiles(spark, store)
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the visitors first seen in each week came back in every later week."""
+    return visits.visitor_retention(lake(spark, root))
+
+
+def unexpected_message_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of the topic's messages that are no hit field, with the type of their values and the number of messages."""
+    return audit.unexpected_keys(topic(spark, root))
+
+
+def suggest_country_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Likely right spellings of rare countries in the exports, beside the known corrections."""
+    return spelling.suggest_corrections(csv_rows(spark, root), country_remap(spark, root))
+
+
 # Reports over the lake.
 
 def report_traffic_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hitlake.plans.reports import FIRST_HIT_PER_VISIT_SQL, first_hit_per_visit
+from hitlake.plans.reports import FIRST_HIT_PER_VISIT_SQL, first_hit_per_visit, hit_day
 from hitlake.schema import LAKE_COLUMNS, PAGE
 
 
@@ -99,3 +101,90 @@ LEFT JOIN (SELECT fullVisitorId, channelGrouping, row_number() OVER (
   ON s.fullVisitorId = f.fullVisitorId AND f.n = 1
 GROUP BY f.channelGrouping, s.currencyCode
 """
+
+
+#: The eCommerceAction_type values that lead to a sale: view, add to cart, check out, buy.
+SHOPPING_STEPS = (2, 3, 5, 6)
+
+
+def ordered_shopping_funnel(lake: DataFrame, steps: Sequence[int] = SHOPPING_STEPS) -> DataFrame:
+    """How many visits took each shopping step after all earlier ones.
+
+    A visit reaches a step if it has a hit of each type so far whose times, in the
+    order of the steps, never fall; hits of equal times count as in order. Hits
+    without a visitor, visit or time are left out. A step that no visit reaches gives 0.
+    """
+    visit = ["fullVisitorId", "visitId"]
+    kind = "eCommerceAction_type"
+    taken = lake.where(F.col(kind).isin(*steps)).select(*visit, "time", kind).dropna().distinct()
+    # The earliest time for a step, given the earliest for the one before, leaves most room for the next.
+    whole = Window.partitionBy(*visit)
+    for n, value in enumerate(steps):
+        due = F.col(kind) == value if n == 0 else (F.col(kind) == value) & (F.col("time") >= F.col(f"step_{n - 1}"))
+        taken = taken.withColumn(f"step_{n}", F.min(F.when(due, F.col("time"))).over(whole))
+    visits = taken.groupBy(*visit).agg(*(F.max(f"step_{n}").alias(f"step_{n}") for n in range(len(steps))))
+    reached = visits.agg(*(F.count(f"step_{n}").alias(f"step_{n}") for n in range(len(steps))))
+    rows = F.array(*(F.struct(F.lit(n + 1).alias("step"), F.lit(value).alias(kind), F.col(f"step_{n}").alias("visits")) for n, value in enumerate(steps)))
+    return reached.select(F.inline(rows))
+
+
+ORDERED_SHOPPING_FUNNEL_SQL = """
+WITH hits AS (SELECT fullVisitorId, visitId, time, eCommerceAction_type AS kind FROM session_lake
+              WHERE fullVisitorId IS NOT NULL AND visitId IS NOT NULL AND time IS NOT NULL),
+a AS (SELECT fullVisitorId, visitId, min(time) AS time FROM hits WHERE kind = 2 GROUP BY ALL),
+b AS (SELECT fullVisitorId, visitId, min(h.time) AS time FROM a JOIN hits h USING (fullVisitorId, visitId) WHERE kind = 3 AND h.time >= a.time GROUP BY ALL),
+c AS (SELECT fullVisitorId, visitId, min(h.time) AS time FROM b JOIN hits h USING (fullVisitorId, visitId) WHERE kind = 5 AND h.time >= b.time GROUP BY ALL),
+d AS (SELECT fullVisitorId, visitId, min(h.time) AS time FROM c JOIN hits h USING (fullVisitorId, visitId) WHERE kind = 6 AND h.time >= c.time GROUP BY ALL)
+SELECT 1 AS step, 2 AS eCommerceAction_type, (SELECT count(*) FROM a) AS visits UNION ALL
+SELECT 2, 3, (SELECT count(*) FROM b) UNION ALL
+SELECT 3, 5, (SELECT count(*) FROM c) UNION ALL
+SELECT 4, 6, (SELECT count(*) FROM d)
+"""
+
+
+#: Size of the quantile summaries: ranks are right to about half a percent.
+SUMMARY_SIZE = 800
+
+
+def store_time_on_site(lake: DataFrame, store: str) -> None:
+    """Write a summary of the visits' times on site for each channel and day to a new folder.
+
+    A visit belongs to the channel of its first hit and the UTC day of that hit's
+    time. Its time on site is the highest finite timeOnSite; visits without one, or
+    without any time, are left out.
+    """
+    order = [part for c in ("time", *(c for c in LAKE_COLUMNS if c not in ("fullVisitorId", "visitId", "time"))) for part in (F.isnull(c).alias(f"no_{c}"), F.col(c))]
+    finite = F.when(F.abs("timeOnSite") < float("inf"), F.col("timeOnSite"))
+    visits = lake.groupBy("fullVisitorId", "visitId").agg(F.min(F.struct(*order)).alias("first"), F.max(finite).alias("seconds"))
+    visits = visits.where("first.time IS NOT NULL AND seconds IS NOT NULL").select("first.channelGrouping", hit_day("first.time").alias("day"), "seconds")
+    visits.groupBy("channelGrouping", "day").agg(F.count(F.lit(1)).alias("visits"), F.kll_sketch_agg_double("seconds", F.lit(SUMMARY_SIZE)).alias("summary")).write.parquet(store)
+
+
+def time_on_site_quantiles(spark: SparkSession, store: str) -> DataFrame:
+    """Median and 95th percentile of the time on site per channel and day, and per channel over all days (day NULL), from the stored summaries."""
+    days = spark.read.parquet(store)
+    season = days.groupBy("channelGrouping").agg(F.sum("visits").alias("visits"), F.kll_merge_agg_double("summary", F.lit(SUMMARY_SIZE)).alias("summary"))
+    both = days.unionByName(season.withColumn("day", F.lit(None).cast("date")))
+    share = {name: F.kll_sketch_get_quantile_double("summary", F.lit(p)).alias(name) for name, p in (("median_seconds", 0.5), ("p95_seconds", 0.95))}
+    return both.select("channelGrouping", "day", "visits", *share.values())
+
+
+def visitor_retention(lake: DataFrame) -> DataFrame:
+    """Of the visitors first seen in each week, how many had a hit in that week and in each later one.
+
+    Weeks are UTC weeks from Monday on. Hits without a visitor or time are left out.
+    """
+    # 1970-01-05 was a Monday.
+    week = F.date_add(F.lit("1970-01-05").cast("date"), (F.floor(F.datediff(hit_day(), F.lit("1970-01-05").cast("date")) / 7) * 7).cast("int"))
+    seen = lake.where("fullVisitorId IS NOT NULL AND time IS NOT NULL").select("fullVisitorId", week.alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("fullVisitorId"))
+    return seen.withColumn("cohort_week", cohort).groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later")).agg(F.count(F.lit(1)).alias("visitors"))
+
+
+VISITOR_RETENTION_SQL = """
+SELECT cohort_week, CAST(date_diff('day', cohort_week, week) / 7 AS INTEGER) AS weeks_later, count(*) AS visitors
+FROM (SELECT *, min(week) OVER (PARTITION BY fullVisitorId) AS cohort_week
+      FROM (SELECT DISTINCT fullVisitorId, CAST(date_trunc('week', time) AS DATE) AS week FROM session_lake
+            WHERE fullVisitorId IS NOT NULL AND time IS NOT NULL))
+GROUP BY ALL
+"""

@@ -54,7 +54,7 @@ def _publish(spark: SparkSession, staged: str, path: str) -> None:
 
 def append_lake(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                 partition_by: Sequence[str] = (), trigger: dict | None = None,
-                query_name: str | None = None) -> StreamingQuery:
+                query_name: str | None = None, output_mode: str = "append") -> StreamingQuery:
     """Append each micro-batch of ``stream`` to the lake at ``path``, beside any other writers.
 
     A micro-batch is first written to a folder of its own under
@@ -63,12 +63,15 @@ def append_lake(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parqu
     batch that is repeated after a stop moves what is left of it and writes no
     row twice. Batch appends and other streams may write to the same lake.
 
+    With the ``output_mode`` ``update``, a running aggregate appends the groups that
+    a micro-batch changed.
+
     A table format such as ``delta`` brings its own log and sink. A lake that
     was written by Spark's streaming file sink hides other writers' files and
     is refused.
     """
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

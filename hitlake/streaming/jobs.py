@@ -11,6 +11,7 @@ or skipping a row.
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +22,16 @@ from hitlake.plans.exports import headline_reports, publish_csv
 from hitlake.plans.ingest import ingest
 from hitlake.plans.jobs import country_remap
 from hitlake.schema import LAKE_COLUMNS
-from hitlake.sources.catalog import run_dir, table_path
+from hitlake.sources.catalog import file_stream, run_dir, table_path
 from hitlake.sources.lake import append_lake, read_lake
 from hitlake.sources.topic import read_messages
 from hitlake.streaming import live
+from hitlake.streaming.alerts import WRITE_LOG, lost_writes
+from hitlake.streaming.changes import changed_views, view_changes
 from hitlake.streaming.dedup import stream_dedup
+from hitlake.streaming.recent import drop_recent_repeats, rocksdb_state
 from hitlake.streaming.runner import AVAILABLE_NOW, await_all, latest_snapshot, read_snapshot, start_report, start_reports
+from hitlake.streaming.visits import ended_visits
 
 
 def topic_stream(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
@@ -96,15 +101,15 @@ def stream_dedup_hits(spark: SparkSession, root: str) -> DataFrame:
     return _run_append(out, "dedup", spark)
 
 
-def stream_dedup_within_watermark(spark: SparkSession, root: str, delay: str = "24 hours") -> DataFrame:
-    """Drop repeats that arrive within ``delay`` of their first copy.
+def stream_dedup_within_watermark(spark: SparkSession, root: str, within: timedelta = timedelta(hours=12)) -> DataFrame:
+    """Drop resent messages, remembering those of the last ``within`` by the messages' own time.
 
-    A payload is forgotten ``delay`` after its first copy arrived, so the
-    state stays bounded; a copy resent later than that passes through again.
-    No distinct message is lost, however old its timestamp.
+    The state holds no more than the messages of that time, however long the
+    topic. A repeat of an older message passes again, but no first copy is lost.
     """
-    out = stream_dedup(topic_stream(spark, root), forget_after=delay)
-    return _run_append(out.select("partition", "offset", "timestamp", "value"), "dedup-watermark", spark)
+    out = drop_recent_repeats(topic_stream(spark, root), within).select("partition", "offset", "timestamp", "value")
+    with rocksdb_state(spark):
+        return _run_append(out, "dedup-recent", spark)
 
 
 def _live(spark: SparkSession, root: str, make) -> DataFrame:
@@ -199,6 +204,41 @@ def catch_up_live_reports(spark: SparkSession, lake_path: str, work: str, files:
     return reduce(DataFrame.unionByName, figures)
 
 
+def alert_lost_writes(spark: SparkSession, topic_path: str, log_path: str, work: str, files: int = 100) -> DataFrame:
+    """Watch a recorded topic and the lake's write log, and return every alarm so far.
+
+    Each micro-batch takes at most ``files`` files of either. Checkpoint and alarms
+    are kept in ``work``; a repeated call goes on from there.
+    """
+    limit = {"maxFilesPerTrigger": str(files)}
+    log = file_stream(spark, log_path, WRITE_LOG, **limit)
+    alarms = lost_writes(read_messages(spark, "parquet", path=topic_path, **limit), log)
+    await_all([append_lake(alarms, f"{work}/alarms", f"{work}/checkpoint")])
+    return spark.read.schema(alarms.schema).parquet(f"{work}/alarms")
+
+
+def report_ended_visits(spark: SparkSession, lake_path: str, work: str, files: int = 100) -> DataFrame:
+    """Follow a lake and return every visit that has ended so far.
+
+    Each micro-batch takes at most ``files`` files. Checkpoint and visits are kept
+    in ``work``; a repeated call goes on from there and repeats no visit.
+    """
+    visits = ended_visits(read_lake(spark, lake_path, streaming=True, maxFilesPerTrigger=str(files)))
+    await_all([append_lake(visits, f"{work}/visits", f"{work}/checkpoint")])
+    return spark.read.schema(visits.schema).parquet(f"{work}/visits")
+
+
+def publish_view_changes(spark: SparkSession, lake_path: str, work: str, files: int = 100) -> DataFrame:
+    """Follow a lake, write the products whose page views changed, and return all that was written so far.
+
+    Each micro-batch takes at most ``files`` files. Checkpoint and table are kept in
+    ``work``; a repeated call goes on from there and counts nothing twice.
+    """
+    stream = read_lake(spark, lake_path, streaming=True, maxFilesPerTrigger=str(files))
+    await_all([append_lake(changed_views(stream), f"{work}/views", f"{work}/checkpoint", output_mode="update")])
+    return view_changes(spark.read.parquet(f"{work}/views"))
+
+
 def start_ingest(spark: SparkSession, topic_path: str | None, country_map, lake_path: str, checkpoint: str,
                  dedup: bool = False, topic_format: str = "parquet", lake_format: str = "parquet",
                  trigger: dict | None = None, **options: str):

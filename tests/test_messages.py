@@ -12,6 +12,7 @@ from brute import clean, conform, decode, is_placeholder, norm
 from datadirs import data_dir
 from hitlake.operators.messages import decode_messages, encode_messages
 from hitlake.plans import jobs
+from hitlake.plans.audit import unexpected_keys
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, TYPED_FIELDS
 
 
@@ -195,3 +196,17 @@ def test_published_rows_carry_every_value(spark, odd):
     want = Counter(as_json_values(r) for r in lake)
     got = Counter(from_message(json.loads(r["value"])) for r in jobs.publish_rows_as_messages(spark, odd).collect())
     assert got == want
+
+
+def test_text_after_the_object_is_corrupt(spark):
+    bad = ['{"country":"x"}]}', '{"country":"x"}] {}', '{"country":"x"}]', '{"country":"x"},{"country":"y"}', '{"country":"x"} {}', '[{"country":"x"}]', '{"country":"x"},', '{"country":"x"},{"_payload_digest":"x"}']
+    good = ['{"country":"x"}', ' {"country":"x"}\n', '{}', '{"country":"]}"}', '{"_payload_digest":"x"}']
+    rows = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(bad + good)], "partition int, offset bigint, value binary")
+    got = {r.offset: r.is_corrupt for r in decode_messages(rows).collect()}
+    assert [got[i] for i in range(len(got))] == [True] * len(bad) + [False] * len(good)
+
+
+def test_unexpected_keys_of_odd_objects(spark):
+    payloads = [b'{"country":"x","New":1,"New":"a","COUNTRY":null}', b'{"n\\u0065w":{"new":[1]},"a b":[],"ok":true,"d":1.5}', b'{"d":', b'{"d":2e3}', None]
+    rows = spark.createDataFrame([(0, i, v) for i, v in enumerate(payloads)], "partition int, offset bigint, value binary")
+    assert {tuple(r) for r in unexpected_keys(rows).collect()} == {("New", "string", 1, None), ("COUNTRY", "null", 1, "country"), ("new", "object", 1, None), ("a b", "array", 1, None), ("ok", "boolean", 1, None), ("d", "number", 2, None)}
