@@ -12,13 +12,15 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL | re.IGNORECASE)
+#: A tag ends before the next one begins, so that tags without an end cost no search through the page.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|svg)\b[^<>]*>.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL | re.IGNORECASE)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: Elements without content.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,12 +37,18 @@ _BESIDE = re.compile(r"(?:^|[^a-z])(?:nav|navbar|navigation|menu|header|masthead
 #: Words do not count under an element whose log odds are below this.
 BESIDE = -1.0
 Weights = dict[str, tuple[float, float]]
-#: Where an element begins in its page, its tag, and what it is known by.
-Element = tuple[int, str, tuple[str, ...]]
-#: All open elements, outermost first.
-Path = tuple[Element, ...]
-#: Score of a text or tag, how many texts that count end there, and its path if it is left out of the text.
-Step = tuple[float, int, Path]
+#: Score of a text or tag, how many texts that count end there, and its element if it is left out of the text.
+Step = tuple[float, int, int | None]
+
+
+class Element(NamedTuple):
+    """An element of a page. Elements are numbered in page order, and know the number of the one around them."""
+
+    tag: str
+    #: What it is known by, and those of these names that no element around it has.
+    names: tuple[str, ...]
+    new: tuple[str, ...]
+    parent: int
 
 
 def _names(tag: str, attributes: str) -> list[str]:
@@ -49,40 +57,67 @@ def _names(tag: str, attributes: str) -> list[str]:
     return [*([] if tag in _PLAIN else [tag]), *(f"{tag}.{n}" for n in found)]
 
 
-def _events(page: str) -> Iterator[tuple[str, tuple[str, ...], str, Path]]:
-    """Texts and tags in page order: kind ("text", "open" or "close"), names of all open elements, the text or tag, and these elements."""
-    stack: list[Element] = []
+def _events(page: str, elements: list[Element]) -> Iterator[tuple[str, int, str]]:
+    """Texts and tags in page order: kind ("text", "open" or "close"), number of the innermost open element, and the text or tag.
+
+    Elements are added to `elements` as they open. The first stands for the page.
+    """
+    elements.append(Element("", (), (), 0))
+    stack = [0]
+    tags, names = Counter(), Counter()
     at = 0
 
-    def names() -> tuple[str, ...]:
-        return tuple(dict.fromkeys(n for _, _, own in stack for n in own))
+    def leave() -> None:
+        element = elements[stack.pop()]
+        tags[element.tag] -= 1
+        names.subtract(element.names)
 
-    def leave(tag: str) -> None:
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][1] == tag:
-                del stack[i:]
-                return
+    def leave_all(tag: str) -> None:
+        if tags[tag]:
+            while elements[stack[-1]].tag != tag:
+                leave()
+            leave()
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
-            yield "text", names(), page[at : token.start()], tuple(stack)
+            yield "text", stack[-1], page[at : token.start()]
         at = token.end()
         if not token[3]:
             continue
         tag = token[3].lower()
         if token[2]:
-            yield "close", names(), tag, tuple(stack)
-            leave(tag)
+            yield "close", stack[-1], tag
+            leave_all(tag)
             continue
-        if tag in _ENDS_P and any(t == "p" for _, t, _ in stack):
-            leave("p")
-        elif tag in ("li", "td", "th", "tr", "option", "dt", "dd") and stack and stack[-1][1] == tag:
-            stack.pop()
+        if tag in _ENDS_P:
+            leave_all("p")
+        if tag in ("li", "td", "th", "tr", "option", "dt", "dd") and elements[stack[-1]].tag == tag:
+            leave()
         if tag not in _VOID and not token[4].endswith("/"):
-            stack.append((token.start(), tag, tuple(_names(tag, token[4]))))
-        yield "open", names(), tag, tuple(stack)
+            own = tuple(dict.fromkeys(_names(tag, token[4])))
+            elements.append(Element(tag, own, tuple(n for n in own if not names[n]), stack[-1]))
+            stack.append(len(elements) - 1)
+            tags[tag] += 1
+            names.update(own)
+        yield "open", stack[-1], tag
     if at < len(page):
-        yield "text", names(), page[at:], tuple(stack)
+        yield "text", stack[-1], page[at:]
+
+
+def _within(elements: list[Element], chosen: Callable[[int], bool]) -> list[bool]:
+    """Whether each element is chosen or lies in one that is."""
+    found: list[bool] = []
+    for number, element in enumerate(elements):
+        found.append(number > 0 and found[element.parent] or chosen(number))
+    return found
+
+
+def _summed(elements: list[Element], words: Counter[int]) -> list[int]:
+    """The words in each element, given those directly in it."""
+    total = [words[number] for number in range(len(elements))]
+    for number in range(len(elements) - 1, 0, -1):
+        total[elements[number].parent] += total[number]
+    return total
 
 
 def learn_weights(pages: Iterable[str], marks: frozenset[str] = frozenset({"article"})) -> Weights:
@@ -95,14 +130,20 @@ def learn_weights(pages: Iterable[str], marks: frozenset[str] = frozenset({"arti
     words = [1, 1]
     inside, outside, tags_in, tags_out = Counter(), Counter(), Counter(), Counter()
     for page in pages:
-        for kind, names, value, _ in _events(page or ""):
-            main = not marks.isdisjoint(names)
+        elements: list[Element] = []
+        events = list(_events(page or "", elements))
+        main = _within(elements, lambda n: not marks.isdisjoint(elements[n].names))
+        found = Counter(), Counter()
+        for kind, at, value in events:
             if kind == "text":
-                if n := len(value.split()):
-                    (inside if main else outside).update(dict.fromkeys(names, n))
-                    words[main] += n
+                found[main[at]][at] += len(value.split())
             else:
-                (tags_in if main else tags_out)[value] += 1
+                (tags_in if main[at] else tags_out)[value] += 1
+        for counts, total, is_main in ((outside, found[0], False), (inside, found[1], True)):
+            words[is_main] += total.total()
+            for element, n in zip(elements, _summed(elements, total), strict=True):
+                if n:
+                    counts.update(dict.fromkeys(element.new, n))
     base = math.log(words[1] / words[0])
     known = inside.keys() | outside.keys() | tags_in.keys() | tags_out.keys()
     return {
@@ -125,22 +166,19 @@ def _best_region(steps: list[Step]) -> tuple[int, int]:
     return start, end
 
 
-def _holder(texts: list[tuple[int, str, Path]], weights: Weights) -> Element | None:
+def _holder(texts: list[tuple[int, str, int]], elements: list[Element], weights: Weights) -> int | None:
     """The element that holds an article, given most of its texts.
 
     Of the elements around more than half of the words it is the outermost that is
     known for main text, or else the innermost that can hold several paragraphs.
     """
-    words: Counter[Element] = Counter()
-    total = 0
-    for _, text, path in texts:
-        n = len(text.split())
-        total += n
-        for element in path:
-            words[element] += n
-    around = sorted(element for element, n in words.items() if 2 * n > total)
-    known = [element for element in around if any(n in weights and weights[n][0] > -BESIDE for n in element[2])]
-    return next(iter(known or [element for element in reversed(around) if element[1] not in _PARAGRAPH]), None)
+    words: Counter[int] = Counter()
+    for _, text, at in texts:
+        words[at] += len(text.split())
+    total = words.total()
+    around = [number for number, n in enumerate(_summed(elements, words)) if number and 2 * n > total]
+    known = [number for number in around if any(n in weights and weights[n][0] > -BESIDE for n in elements[number].names)]
+    return next(iter(known or [number for number in reversed(around) if elements[number].tag not in _PARAGRAPH]), None)
 
 
 def extract(page: str | None, weights: Weights) -> str:
@@ -148,34 +186,31 @@ def extract(page: str | None, weights: Weights) -> str:
 
     A missing or empty page, or one where no words count as text, gives "".
     """
-    cache: dict[tuple[str, ...], bool] = {}
-
-    def counts(names: tuple[str, ...]) -> bool:
-        if names not in cache:
-            cache[names] = not any(weights[n][0] < BESIDE if n in weights else _BESIDE.search(n) for n in names)
-        return cache[names]
-
-    texts: list[tuple[int, str, Path]] = []
+    elements: list[Element] = []
+    events = list(_events(page or "", elements))
+    excluded = _within(elements, lambda number: any(weights[n][0] < BESIDE if n in weights else _BESIDE.search(n) for n in elements[number].names))
+    texts: list[tuple[int, str, int]] = []
     steps: list[Step] = []
     block = 0
-    for kind, names, value, path in _events(page or ""):
-        beside = not counts(names)
+    for kind, at, value in events:
+        beside = excluded[at]
         if kind == "text":
             n = len(value.split())
             if not beside:
-                texts.append((block, value, path))
-            steps.append((-n if beside else n, len(texts), path if beside else ()))
+                texts.append((block, value, at))
+            steps.append((-n if beside else n, len(texts), at if beside else None))
         else:
             if value not in _INLINE:
                 block += 1
             elif value == "br" and texts:
-                texts.append((block, " ", path))
-            steps.append((-weights.get(value, (0.0, 0.5))[1], len(texts), path if beside else ()))
+                texts.append((block, " ", at))
+            steps.append((-weights.get(value, (0.0, 0.5))[1], len(texts), at if beside else None))
     start, end = _best_region(steps)
     # What is left out anyway does not part the texts of one article.
-    holder = _holder(texts[start:end], weights)
-    if holder and any(holder in path for _, _, path in steps):
-        start, end = _best_region([(0.0 if holder in path else score, at, path) for score, at, path in steps])
+    holder = _holder(texts[start:end], elements, weights)
+    if holder is not None:
+        held = _within(elements, lambda number: number == holder)
+        start, end = _best_region([(0.0 if at is not None and held[at] else score, last, at) for score, last, at in steps])
     lines: dict[int, list[str]] = {}
     for number, text, _ in texts[start:end]:
         lines.setdefault(number, []).append(text)
@@ -183,13 +218,13 @@ def extract(page: str | None, weights: Weights) -> str:
     return "\n".join(line for line in found if line)
 
 
-def labelled_pages(pages: DataFrame, html_col: str = "html", sample: int = 400) -> list[str]:
-    """At most `sample` different pages that mark their main text, to learn weights from.
+def labelled_pages(pages: DataFrame, html_col: str = "html", sample: int = 400, longest: int = 100_000) -> list[str]:
+    """At most `sample` different pages of up to `longest` characters that mark their main text, to learn weights from.
 
     They are the first by a hash of the page, so the choice depends on no order of
     rows. Hashes are compared first, so that only the chosen pages leave their tasks.
     """
-    marked = pages.where(F.col(html_col).rlike(r"(?i)<article[\s>]") & (F.length(html_col) < 100_000)).select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash"))
+    marked = pages.where(F.col(html_col).rlike(r"(?i)<article[\s>]") & (F.length(html_col) <= longest)).select(F.col(html_col).alias("html"), F.xxhash64(html_col).alias("hash"))
     last = marked.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
     if last is None:
         return []

@@ -23,8 +23,6 @@ from pyspark.sql import DataFrame
 PATTERN_KINDS = ("assign", "access", "hex")
 CONFIRMED_KINDS = ("signed_token", "private_key", "encoded_secret")
 KINDS = PATTERN_KINDS + CONFIRMED_KINDS
-#: How often a text may be encoded, one time over another, for credentials in it to be found.
-DEPTH = 4
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -34,6 +32,8 @@ _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Z
 _PEM = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]+|\\+[nr/])++)-----END \1-----")
 _BREAK = re.compile(r"\\+[nr]|[\\\s]+")
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
+#: Base64 as command-line tools wrap it: long lines and a last one of any length.
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]+={0,2}")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{32,}(?![0-9A-Fa-f])")
 
 Span = tuple[int, int, str]
@@ -76,7 +76,7 @@ def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: an OpenSSH container, or DER in one of its three layouts."""
+    """Whether bytes are a private key: an OpenSSH container, or DER in one of its four layouts."""
     if data.startswith(b"openssh-key-v1\0"):
         at = len(b"openssh-key-v1\0")
         for _ in range(3):  # cipher, key derivation and its options, each after its length
@@ -93,9 +93,10 @@ def is_private_key(data: bytes) -> bool:
         return False
     tags = [tag for tag, _ in fields]
     rsa = len(tags) >= 9 and set(tags[:9]) == {0x02}
+    dsa = len(tags) == 6 and set(tags) == {0x02}
     wrapped = tags[1:3] == [0x30, 0x04]
     curve = tags[1] == 0x04 and fields[0][1] == b"\1"
-    return rsa or wrapped or curve
+    return rsa or dsa or wrapped or curve
 
 
 def _pattern_spans(text: str) -> Iterator[Span]:
@@ -109,17 +110,17 @@ def _pattern_spans(text: str) -> Iterator[Span]:
         yield (*found.span(), "hex")
 
 
-def _holds_secret(data: bytes, depth: int) -> bool:
+def _holds_secret(data: bytes) -> bool:
     """Whether bytes are text with a credential of any kind in it."""
     try:
         text = data.decode()
     except UnicodeDecodeError:
         return False
-    return any(True for _ in itertools.chain(_pattern_spans(text), _confirmed_spans(text, depth)))
+    return any(True for _ in itertools.chain(_pattern_spans(text), _confirmed_spans(text)))
 
 
-def _confirmed_spans(text: str, depth: int = DEPTH) -> Iterator[Span]:
-    """Credentials that parse, also in text that is encoded up to `depth` times."""
+def _confirmed_spans(text: str) -> Iterator[Span]:
+    """Credentials that parse, also in text that is encoded, however often: each decoding leaves less of it."""
     if "eyJ" in text:
         for found in _SIGNED.finditer(text):
             head, body, _ = found.group().split(".")
@@ -129,14 +130,14 @@ def _confirmed_spans(text: str, depth: int = DEPTH) -> Iterator[Span]:
         for found in _PEM.finditer(text):
             if is_private_key(_decode64(_BREAK.sub("", found[2])) or b""):
                 yield (*found.span(), "private_key")
-    for pattern, decode in ((_BASE64, _decode64), (_LONG_HEX, lambda x: bytes.fromhex(x[: len(x) // 2 * 2]))):
+    for pattern, decode in ((_WRAPPED, lambda x: _decode64(_BREAK.sub("", x))), (_BASE64, _decode64), (_LONG_HEX, lambda x: bytes.fromhex(x[: len(x) // 2 * 2]))):
         for found in pattern.finditer(text):
             data = decode(found.group())
             if not data:
                 continue
             if is_private_key(data):
                 yield (*found.span(), "private_key")
-            elif depth and _holds_secret(data, depth - 1):
+            elif _holds_secret(data):
                 yield (*found.span(), "encoded_secret")
 
 

@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Texts holding these are encoded whole: lower-casing or splitting them piece by piece could differ.
 _UNUSUAL = regex.compile(r"[\x1c-\x1fΣ]|<\|")
+#: A text that the vocabulary must split as assumed above.
+_PROBE = "It's 12 O'Clock,\tdon't STOP... Éclair\n(x_y)"
 #: Cached words or pieces at most; the cache then starts anew.
 CACHED = 600_000
 
@@ -29,6 +31,12 @@ def _byte_signs() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+@functools.cache
+def _is_unknown(letter: str) -> bool:
+    """Whether Python does not know a letter, which the vocabulary may know to be one."""
+    return unicodedata.category(letter) == "Cn"
+
+
 class WordEncoder:
     """Encodes texts with the vocabulary file at `path`; ids are little-endian unsigned 32-bit."""
 
@@ -38,6 +46,11 @@ class WordEncoder:
         self.signs = _byte_signs()
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        if self.encode(_PROBE) != self._whole(_PROBE):
+            raise ValueError(f"{path} splits text in another way")
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _piece(self, piece: str) -> bytes:
         if piece not in self.pieces:
@@ -47,8 +60,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The same ids as the tokenizer gives for the whole text without special tokens."""
-        if not text.isascii() and not unicodedata.is_normalized("NFC", text) or _UNUSUAL.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if _UNUSUAL.search(text) or not text.isascii() and (not unicodedata.is_normalized("NFC", text) or any(map(_is_unknown, set(text)))):
+            return self._whole(text)
         split, known = text.lower().split(), self.words
         if len(known) > CACHED or len(self.pieces) > CACHED:
             known.clear()
