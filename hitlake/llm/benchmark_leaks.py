@@ -3,7 +3,7 @@
 Every window of consecutive words has one fingerprint: the smallest hash among
 the short word runs in it. Texts that share a window share its fingerprint, so
 joining the distinct fingerprints of documents and items misses no shared window.
-Around each hit the actual words are then compared, window by window.
+Texts with such a hit are then compared word by word, window by window.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.llm.rows import numbered
+from hitlake.sources.catalog import run_dir
 
 #: Words in a window.
 WINDOW = 10
@@ -44,38 +44,65 @@ def _fingerprints(df: DataFrame, lengths: list[int]) -> DataFrame:
     return df.withColumns(smallest).drop(*(f"runs{k}" for k in runs))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", unique: bool = False) -> DataFrame:
-    """One row per document: id, `n_words`, `hits` and `items`.
+def _digest(text: Column) -> Column:
+    """What texts are told apart by. Null texts have the digest of the empty one, which has no words either."""
+    return F.unhex(F.md5(F.coalesce(text, F.lit(""))))
 
-    `hits` are the windows that the document shares with an item, as (start,
-    length) in words, and `items` the distinct ids of those items. A window is 10
-    consecutive words of an item; an item of fewer words is one window. Null and
-    empty texts have no words and no hits, and items without an id still hit.
-    Rows without an id and rows that repeat one are searched each. With `unique`,
-    every row has an id of its own, and rows are not numbered to tell them apart.
+
+def leaked_texts(texts: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """Texts that share a window with an item: `digest` (MD5, binary), `hits` and `items`, one row for each different text.
+
+    Only texts with a fingerprint of an item are compared word by word, and equal
+    ones once. The result is written to the checkpoint folder, so that Spark knows its
+    size and joins it with the texts without moving them, if it is small.
     """
-    documents = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
-    documents = documents.withColumn("doc", F.col("id")) if unique else numbered(documents, "doc")
+    run = run_dir(texts.sparkSession, "leaks")
+    source = texts.select(_digest(texts[text_col]).alias("digest"), texts[text_col].alias("text"))
     wanted = items.select(items[item_col].alias("item"), words(items[item_text_col]).alias("words")).where("size(words) > 0")
     wanted = wanted.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
     # Items shorter than a window add window lengths of their own, at most nine.
     lengths = sorted({row.length for row in wanted.select("length").distinct().collect()} | {WINDOW})
 
-    def windows(n: int, keep: str) -> str:
-        """SQL for the windows of `n` words whose fingerprint p passes `keep`."""
-        return f"filter(transform(prints{n}, (p, i) -> IF({keep}, named_struct('print', p, 'start', i, 'length', {n}, 'window', array_join(slice(words, i + 1, {n}), ' ')), NULL)), w -> w IS NOT NULL)"
+    def windows(n: int) -> str:
+        """SQL for all windows of `n` words."""
+        return _each("words", n, f"named_struct('start', i, 'length', {n}, 'window', array_join(slice(words, i + 1, {n}), ' '))")
+
+    # An item has windows of one length.
+    marks = wanted.select("item", "length", F.explode(F.concat(*(F.expr(windows(n)) for n in lengths))).alias("w")).where("length = w.length").select("item", "w.window").distinct()
+    known = _fingerprints(wanted, lengths).select(F.explode(F.expr("CASE length " + " ".join(f"WHEN {n} THEN prints{n}" for n in lengths) + " END")).alias("print")).distinct()
+
+    # Texts that share a fingerprint with any item.
+    prints = _fingerprints(source.select("digest", words(F.col("text")).alias("words")), lengths)
+    prints = prints.select("digest", F.explode(F.array_distinct(F.concat(*(f"prints{n}" for n in lengths)))).alias("print"))
+    prints.join(known, "print").select("digest").distinct().write.parquet(f"{run}/near")
 
-    marks = _fingerprints(wanted, lengths).select("item", F.explode(F.concat(*(F.expr(windows(n, f"length = {n}")) for n in lengths))).alias("w")).select("item", "w.print", "w.window").distinct()
+    # All their windows, compared word by word.
+    near = source.join(texts.sparkSession.read.parquet(f"{run}/near"), "digest", "left_semi").groupBy("digest").agg(F.any_value("text").alias("text"))
+    # One row for each window, so that a very long text needs no more memory than its words.
+    near = near.select("digest", words(F.col("text")).alias("words")).where("size(words) > 0").select("digest", "words", F.explode(F.expr("sequence(0, size(words) - 1)")).alias("start"))
+    near = near.select("digest", "words", "start", F.explode(F.array(*map(F.lit, lengths))).alias("length")).where("start + length <= size(words)")
+    near = near.select("digest", "start", "length", F.expr("array_join(slice(words, start + 1, length), ' ')").alias("window"))
+    hits = near.join(marks, "window").groupBy("digest").agg(F.collect_set(F.struct("start", "length")).alias("hits"), F.collect_set("item").alias("items"))
+    hits.write.parquet(f"{run}/hits")
+    return texts.sparkSession.read.parquet(f"{run}/hits")
 
-    # Fingerprints that a document shares with any item.
-    prints = _fingerprints(documents.select("doc", words(F.col("text")).alias("words")), lengths)
-    prints = prints.select("doc", F.explode(F.array_distinct(F.concat(*(f"prints{n}" for n in lengths)))).alias("print"))
-    shared = prints.join(marks.select("print").distinct(), "print").groupBy("doc").agg(F.collect_set("print").alias("shared"))
 
-    # The windows behind them, compared word by word.
-    near = documents.join(shared, "doc", "left").select("doc", "id", "shared", words(F.col("text")).alias("all_words"))
-    near = near.select("doc", "id", "shared", F.size("all_words").cast("bigint").alias("n_words"), F.expr("IF(shared IS NULL, CAST(array() AS array<string>), all_words)").alias("words"))
-    near = _fingerprints(near, lengths).select("doc", "id", "n_words", F.explode_outer(F.concat(*(F.expr(windows(n, "array_contains(shared, p)")) for n in lengths))).alias("w")).select("doc", "id", "n_words", "w.start", "w.length", "w.window")
-    hits = near.join(marks.select("window", "item", F.lit(True).alias("hit")).distinct(), "window", "left")
-    return hits.groupBy("doc", "id", "n_words").agg(
-        F.collect_set(F.when(F.col("hit"), F.struct("start", "length"))).alias("hits"), F.collect_set("item").alias("items")).drop("doc").withColumnRenamed("id", id_col)
+def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
+    """The documents that share no window with an item, with all their columns."""
+    leaks = leaked_texts(docs, items, text_col).select(F.col("digest").alias("__digest"))
+    return docs.join(leaks, _digest(docs[text_col]) == leaks["__digest"], "left_anti")
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """One row per document: id, `n_words`, `hits` and `items`.
+
+    `hits` are the windows that the document shares with an item, as (start,
+    length) in words, and `items` the distinct ids of those items. A window is 10
+    consecutive words of an item; an item of fewer words is one window. Null and
+    empty texts have no words and no hits, and items without an id still hit.
+    Rows without an id and rows that repeat one are searched each.
+    """
+    found = leaked_texts(docs, items, text_col, item_col, item_text_col)
+    counted = docs.select(docs[id_col].alias(id_col), _digest(docs[text_col]).alias("digest"), F.size(words(docs[text_col])).cast("bigint").alias("n_words"))
+    none = {f.name: F.array().cast(f.dataType) for f in found.schema if f.name != "digest"}
+    return counted.join(found, "digest", "left").select(id_col, "n_words", *(F.coalesce(name, empty).alias(name) for name, empty in none.items()))

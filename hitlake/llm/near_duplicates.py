@@ -9,6 +9,8 @@ key all the same and are compared too, so that about one pair in a million is mi
 
 Documents that share keys form families, whose full shingle sets are then
 compared. Large families are compared in blocks, so that no task holds one whole.
+Up to 32 documents with a common key are only put in one family if they differ in at
+most 20 places, larger groups always; neither loses a pair within the distance above.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hitlake.llm.components import connected_components
+from hitlake.llm.rows import written
 from hitlake.llm.words import runs, words_of
 
 PLACES = 32
@@ -128,27 +131,53 @@ def _families(classes: DataFrame) -> DataFrame:
     return connected_components(wide.unionByName(_close(narrow.select("members")))).select(F.col("node").alias("doc"), F.col("component").alias("family"))
 
 
-def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect all documents connected by similar pairs, found on full shingle sets."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    members = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+def _compared(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (family, a, b) that connect the similar documents of each group, on full shingle sets.
+
+    `placed` names the groups, by family and two numbers, that each document is compared in.
+    """
+    groups = written(placed.distinct().groupBy("doc", "family").agg(F.collect_list(F.struct("low", "high")).alias("groups")))
+    # The ids alone are small enough to leave most texts where they are.
+    docs = docs.join(written(groups.select("doc")), "doc", "left_semi")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [shingles(text.as_py(), words).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary()), *batch.columns[2:]], ["doc", "shingles", *batch.schema.names[2:]])
 
-    def compare(block: pa.Table) -> pa.Table:
-        ids = block["doc"].to_numpy()
-        order = np.argsort(ids)
-        found = block["shingles"].to_pylist()
-        a, b = _stars(linked_pairs([np.frombuffer(found[i], np.uint64) for i in order], percent), ids[order])
-        return pa.table({"a": a, "b": b})
-
-    known = docs.join(members, "doc").select("doc", "text", "family", "block", "blocks").mapInArrow(sets, "doc bigint, shingles binary, family bigint, block int, blocks int")
-    # Each block meets every block of its family once.
-    met = known.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).select("doc", "shingles", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    return met.groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    def compare(group: pa.Table) -> pa.Table:
+        ids, at = np.unique(group["doc"].to_numpy(), return_index=True)
+        found = group["shingles"].to_pylist()
+        a, b = _stars(linked_pairs([np.frombuffer(found[i], np.uint64) for i in at], percent), ids)
+        return pa.table({"family": np.full(len(a), group["family"][0].as_py()), "a": a, "b": b})
+
+    known = docs.join(groups, "doc").select("doc", "text", "family", "groups").mapInArrow(sets, "doc bigint, shingles binary, family bigint, groups array<struct<low: int, high: int>>")
+    return known.select("doc", "shingles", "family", F.inline("groups")).groupBy("family", "low", "high").applyInArrow(compare, "family bigint, a bigint, b bigint")
+
+
+def _links(docs: DataFrame, families: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents connected by similar pairs.
+
+    Each block of a large family is compared with the first one, which joins most
+    near copies. After that only documents apart from the largest group of their
+    family are compared with the other blocks.
+    """
+    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    members = families.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+    partners = F.when(F.col("block") > 0, F.array("block")).otherwise(F.sequence(F.least(F.lit(1), F.col("blocks") - 1), F.col("blocks") - 1))
+    links = _compared(docs, members.select("doc", "family", F.lit(0).alias("low"), F.explode(partners).alias("high")), words, percent).checkpoint()
+    large = members.where("blocks > 2").checkpoint()
+    if large.isEmpty():
+        return links.select("a", "b")
+
+    joined = connected_components(links.join(large.select("family").distinct(), "family", "left_semi").select("a", "b"))
+    groups = large.join(joined, F.col("doc") == F.col("node"), "left").select("doc", "family", "block", "blocks", F.coalesce("component", "doc").alias("component")).checkpoint()
+    largest = groups.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    parts = largest.where("n > most").select("family", "largest", F.ceil((F.col("n") - F.col("most")) / BLOCK).cast("int").alias("parts"))
+    open_ = groups.join(parts, "family")
+    apart = open_.where("component != largest").select("doc", "family", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("low"), F.pmod(F.xxhash64("doc", F.lit(1)), F.col("parts")).cast("int").alias("high"))
+    stay = open_.select("doc", "family", F.col("block").alias("low"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("high"))
+    return links.select("a", "b").unionByName(_compared(docs, apart.unionByName(stay), words, percent).select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -207,5 +207,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["doc", "n_words", "n_removed", "text"])
 
-    marked = source.join(later, "doc", "left").join(copies, "doc", "left").select("doc", "text", "later", "original")
-    return marked.mapInArrow(remove, "doc bigint, n_words bigint, n_removed bigint, text string").withColumnRenamed("doc", id_col)
+    # As above, the texts are joined by their id, so that Spark shuffles them once.
+    marked = placed.join(later, "doc", "left").join(copies, "doc", "left").select("doc", "text", "later", "original")
+    nowhere = source.where("doc IS NULL").select("doc", "text", F.lit(None).cast("binary").alias("later"), F.lit(None).cast("bigint").alias("original"))
+    return marked.unionByName(nowhere).mapInArrow(remove, "doc bigint, n_words bigint, n_removed bigint, text string").withColumnRenamed("doc", id_col)

@@ -1,15 +1,27 @@
-"""Numbers for rows, to tell apart those whose ids are missing or repeated."""
+"""Tables written to the checkpoint folder: numbered rows, and small ones that joins depend on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hitlake.sources.catalog import run_dir
+
+
+def written(rows: DataFrame) -> DataFrame:
+    """The rows, written as a table and read back.
+
+    A table has a known size, by which Spark chooses a join before it moves the
+    other side: ids of a few documents are sent to all texts, not the other way round.
+    """
+    path = run_dir(rows.sparkSession, "rows")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def numbered(rows: DataFrame, into: str) -> DataFrame:
     """The rows with a column `into` added, a bigint that is different in each.
 
-    They are written to the checkpoint folder, so that a row has the same number
-    each time it is read.
+    They are written out, so that a row has the same number each time it is read.
     """
-    return rows.withColumn(into, F.monotonically_increasing_id()).checkpoint()
+    return written(rows.withColumn(into, F.monotonically_increasing_id()))

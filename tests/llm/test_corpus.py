@@ -9,6 +9,8 @@ import math
 import os
 import random
 import re
+import time
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -16,6 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from hitlake.llm import near_duplicates
 from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.components import connected_components
 from hitlake.llm.language import UNKNOWN, detect_languages, learn
@@ -92,6 +95,13 @@ def test_leaks_equal_a_search_for_every_window(spark, docs, none):
     assert find_leaks(docs, none.withColumnRenamed("doc_id", "item_id")).where(F.size("hits") > 0).count() == 0
 
 
+def test_a_document_that_holds_a_whole_benchmark(spark):
+    words = [f"w{i % 977}x{i % 1009}" for i in range(60_000)]
+    items = spark.createDataFrame([(i, " ".join(words[i * 30 : i * 30 + 30])) for i in range(2000)], "item_id bigint, text string")
+    found = find_leaks(spark.createDataFrame([(1, " ".join(words))], "doc_id bigint, text string"), items).first()
+    assert (found.n_words, len(found.hits), len(found["items"])) == (60_000, 2000 * 21, 2000)
+
+
 def test_lines_of_repeated_passages_go(spark, none):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\n\nd\n \ny"), (3, "b\nc"), (4, None), (5, "a\nb\nc\nd"), (6, "q\nq\nq\nq\nq"), (7, "")]
     frame = spark.createDataFrame([(i, t, 0, "extra") for i, t in rows], DOCS)
@@ -100,7 +110,9 @@ def test_lines_of_repeated_passages_go(spark, none):
     assert remove_repeated_lines(none).count() == 0
 
 
-def test_near_copies_equal_all_pairs(docs, none):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 3])
+def test_near_copies_equal_all_pairs(docs, none, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     sets = {}
     for i, text in enumerate(_texts()):
         words = (text or "").encode().lower().split()
@@ -224,6 +236,14 @@ def test_tokens_equal_those_of_whole_texts():
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_of_all_scripts_have_the_vocabulary_s_ids():
+    encoder = word_encoder(VOCABULARY)
+    for start in range(0, 0x110000, 64):
+        letters = [f"a{chr(c)}b" for c in range(start, start + 64) if not 0xD800 <= c < 0xE000]
+        for text in (" ".join(letters), " ".join(t for t in letters if unicodedata.category(t[1]) != "Cn" and unicodedata.is_normalized("NFC", t))):
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, hex(start)
+
+
 def test_packing_loses_no_token(docs, none):
     pieces, encoder = pack(docs, VOCABULARY).collect(), word_encoder(VOCABULARY)
     for i, text in enumerate(_texts()):
@@ -258,6 +278,15 @@ def test_secrets_in_encoded_and_quoted_text():
     for text in (pem, json.dumps({"key": pem}), token, "clé: password = correct-horse-battery", encode(encode(pem))):
         hidden = encode(text)
         assert (3, 3 + len(hidden), "encoded_secret") in find_secrets(f"é: {hidden}"), text
+    # Wrapped over lines, encoded many times, and a DSA key of six numbers.
+    wrapped = base64.encodebytes(pem.encode() * 2).decode().strip()
+    assert (2, 2 + len(wrapped), "encoded_secret") in find_secrets(f": {wrapped} end")
+    deep = pem
+    for _ in range(9):
+        deep = encode(deep)
+    assert (0, len(deep), "encoded_secret") in find_secrets(deep)
+    dsa = base64.b64encode(b"\x30\x17\x02\x01\x00" + number * 5).decode()
+    assert [kind for *_, kind in find_secrets(f"-----BEGIN DSA PRIVATE KEY-----\n{dsa}\n-----END DSA PRIVATE KEY-----")][:1] == ["private_key"]
     assert find_secrets(encode("Nothing is hidden in this très long text")) == []
 
 
@@ -271,6 +300,13 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert [extract(p, weights) for p in (None, "", "<p>a < b")] == ["", "", "a < b"]
 
 
+@pytest.mark.parametrize("part", ["<span>w ", "<a ", "<script ", "<! ", "<a '", "<p class=c{}>w ", "<div></b>"])
+def test_broken_pages_take_no_longer_than_others(part):
+    start = time.monotonic()
+    extract("".join(part.format(i) for i in range(50_000)), {})
+    assert time.monotonic() - start < 20
+
+
 def test_main_text_goes_on_after_an_advert():
     # Made-up pages with adverts longer than the article text before or after them.
     page = "<html><body><p>Site name</p><nav>{}</nav>{}<aside>{}</aside><p>Imprint</p></body></html>"
