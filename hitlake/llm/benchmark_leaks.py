@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hitlake.sources.catalog import run_dir
+from hitlake.llm.rows import written
 
 #: Words in a window.
 WINDOW = 10
@@ -53,10 +53,8 @@ def leaked_texts(texts: DataFrame, items: DataFrame, text_col: str = "text", ite
     """Texts that share a window with an item: `digest` (MD5, binary), `hits` and `items`, one row for each different text.
 
     Only texts with a fingerprint of an item are compared word by word, and equal
-    ones once. The result is written to the checkpoint folder, so that Spark knows its
-    size and joins it with the texts without moving them, if it is small.
+    ones once. The result is written to the checkpoint folder.
     """
-    run = run_dir(texts.sparkSession, "leaks")
     source = texts.select(_digest(texts[text_col]).alias("digest"), texts[text_col].alias("text"))
     wanted = items.select(items[item_col].alias("item"), words(items[item_text_col]).alias("words")).where("size(words) > 0")
     wanted = wanted.withColumn("length", F.least(F.size("words"), F.lit(WINDOW)))
@@ -74,22 +72,21 @@ def leaked_texts(texts: DataFrame, items: DataFrame, text_col: str = "text", ite
     # Texts that share a fingerprint with any item.
     prints = _fingerprints(source.select("digest", words(F.col("text")).alias("words")), lengths)
     prints = prints.select("digest", F.explode(F.array_distinct(F.concat(*(f"prints{n}" for n in lengths)))).alias("print"))
-    prints.join(known, "print").select("digest").distinct().write.parquet(f"{run}/near")
+    shared = written(prints.join(known, "print").select("digest").distinct())
 
     # All their windows, compared word by word.
-    near = source.join(texts.sparkSession.read.parquet(f"{run}/near"), "digest", "left_semi").groupBy("digest").agg(F.any_value("text").alias("text"))
+    near = source.join(shared, "digest", "left_semi").groupBy("digest").agg(F.any_value("text").alias("text"))
     # One row for each window, so that a very long text needs no more memory than its words.
     near = near.select("digest", words(F.col("text")).alias("words")).where("size(words) > 0").select("digest", "words", F.explode(F.expr("sequence(0, size(words) - 1)")).alias("start"))
     near = near.select("digest", "words", "start", F.explode(F.array(*map(F.lit, lengths))).alias("length")).where("start + length <= size(words)")
     near = near.select("digest", "start", "length", F.expr("array_join(slice(words, start + 1, length), ' ')").alias("window"))
     hits = near.join(marks, "window").groupBy("digest").agg(F.collect_set(F.struct("start", "length")).alias("hits"), F.collect_set("item").alias("items"))
-    hits.write.parquet(f"{run}/hits")
-    return texts.sparkSession.read.parquet(f"{run}/hits")
+    return written(hits)
 
 
 def without_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that share no window with an item, with all their columns."""
-    leaks = leaked_texts(docs, items, text_col).select(F.col("digest").alias("__digest"))
+    leaks = written(leaked_texts(docs, items, text_col).select(F.col("digest").alias("__digest")))
     return docs.join(leaks, _digest(docs[text_col]) == leaks["__digest"], "left_anti")
 
 
