@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hitlake.llm.benchmark_leaks import find_leaks
+from hitlake.llm.benchmark_leaks import without_leaks
 from hitlake.llm.jobs import vocabulary
 from hitlake.llm.language import UNKNOWN, detect_languages, learn, with_letters
 from hitlake.llm.near_duplicates import near_duplicate_groups
 from hitlake.llm.packing import pack
 from hitlake.llm.repeated_lines import remove_repeated_lines
-from hitlake.llm.rows import numbered
+from hitlake.llm.rows import numbered, written
 from hitlake.sources.catalog import read_table, run_dir
 
 
@@ -45,15 +45,13 @@ def first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = numbered(docs, "__row")
     groups = near_duplicate_groups(rows, id_col="__row").join(rows.select("__row", "doc_id"), "__row").checkpoint()
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row")).alias("first")).select("first.__row")
-    others = groups.select("__row").join(first, "__row", "left_anti")
+    others = written(groups.select("__row").join(first, "__row", "left_anti"))
     return rows.join(others, "__row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    rows = numbered(docs, "__row")
-    leaks = find_leaks(rows, read_table(spark, sf_dir, "benchmark"), id_col="__row", unique=True).where(F.size("hits") > 0).select("__row")
-    return rows.join(leaks, "__row", "left_anti").select(*docs.columns)
+    return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
