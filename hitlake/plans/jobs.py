@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hitlake.operators import cleaning, messages, relational
-from hitlake.plans import audit, ingest, reports, spelling, visitor_days, visits
+from hitlake.plans import audit, ingest, products, reports, spelling, visitor_days, visits
 from hitlake.plans.exports import topic_rows
 from hitlake.schema import FIELD_NAMES, LAKE_COLUMNS, STRING_FIELDS
 from hitlake.sources.catalog import read_table, run_dir, spread, table_path
@@ -51,6 +51,11 @@ def visitors_for_date_ranges(spark: SparkSession, root: str) -> DataFrame:
     return visitor_days.visitors_by_trailing_days(lake(spark, root), run_dir(spark, "visitor-store"))
 
 
+def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """One entry per product code, whatever names it goes by."""
+    return products.product_catalogue(lake(spark, root))
+
+
 def ordered_shopping_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Visits that took each shopping step after all earlier ones."""
     return visits.ordered_shopping_funnel(lake(spark, root))
