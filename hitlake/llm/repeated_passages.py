@@ -147,9 +147,7 @@ def _hashed(docs: DataFrame, hashes: Callable[..., Rows | None], chosen: Callabl
     return docs.mapInArrow(run, _SCHEMA)
 
 
-def _anchors(text: pa.Scalar) -> Rows | None:
-    if not text.is_valid:
-        return None
+def _anchors(text: pa.Scalar) -> Rows:
     found = runs(words_of(text.as_py().encode())[2], ANCHOR)
     at = np.flatnonzero(np.isin(np.arange(len(found)) % PERIOD, COVER))
     return found[at], np.zeros(len(at), np.uint64), at
@@ -178,9 +176,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     repeat an id are taken as one document, and rows without an id, which have no
     place in the order, stay whole. Null texts have no words.
     """
-    source = docs.select(docs[id_col].cast("bigint").alias("doc"), docs[text_col].alias("text"))
+    # A computed text, unlike a renamed column, is the same to Spark in both joins below, which then share one shuffle.
+    source = docs.select(docs[id_col].cast("bigint").alias("doc"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     placed = source.where("doc IS NOT NULL")
-    digests = placed.where("text IS NOT NULL").select("doc", F.unhex(F.md5("text")).alias("digest"))
+    digests = placed.where("text != ''").select("doc", F.unhex(F.md5("text")).alias("digest"))
     original = digests.groupBy("digest").agg(F.min("doc").alias("original"), F.max("doc").alias("last")).where("last > original")
     copies = digests.join(original, "digest").where("doc > original").select("doc", "original").distinct()
 
@@ -192,7 +191,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         for batch in batches:
             total, gone, kept = [], [], []
             for text, starts, copied in zip(batch.column(1), batch.column(2), batch.column(3), strict=True):
-                words = (text.as_py() or "").encode().split()
+                words = text.as_py().encode().split()
                 total.append(len(words))
                 if copied.is_valid and len(words) >= WINDOW:
                     words = []
@@ -207,7 +206,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total, pa.int64()), pa.array(gone, pa.int64()), pa.array(kept, pa.string())], ["doc", "n_words", "n_removed", "text"])
 
-    # As above, the texts are joined by their id, so that Spark shuffles them once.
     marked = placed.join(later, "doc", "left").join(copies, "doc", "left").select("doc", "text", "later", "original")
     nowhere = source.where("doc IS NULL").select("doc", "text", F.lit(None).cast("binary").alias("later"), F.lit(None).cast("bigint").alias("original"))
     return marked.unionByName(nowhere).mapInArrow(remove, "doc bigint, n_words bigint, n_removed bigint, text string").withColumnRenamed("doc", id_col)
