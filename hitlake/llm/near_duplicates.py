@@ -9,8 +9,9 @@ key all the same and are compared too, so that about one pair in a million is mi
 
 Documents that share keys form families, whose full shingle sets are then
 compared. Large families are compared in blocks, so that no task holds one whole.
-Up to 32 documents with a common key are only put in one family if they differ in at
-most 20 places, larger groups always; neither loses a pair within the distance above.
+Documents with a common key are only put in one family if they differ in at most 20
+places and their sets are of similar size, or if others link them. Texts that merely
+have a line in common therefore do not gather in families that grow with the corpus.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ CHUNKS = 8
 DISTANCE = 2 * CHUNKS - 1
 #: Places in which a pair that shares a key may differ and still be compared on full sets.
 FARTHEST = 20
-#: Documents that share a key are compared with each other up to this number, and linked to the first of them beyond it.
+#: Signatures that share a key are compared at once up to this number, and in blocks beyond it.
 NARROW = 32
 #: Documents of a family in a block.
 BLOCK = 256
@@ -101,16 +102,24 @@ def _prints(docs: DataFrame, words: int) -> DataFrame:
     return docs.mapInArrow(run, "doc bigint, n_shingles bigint, whole bigint, check bigint, signature array<int>")
 
 
-def _close(buckets: DataFrame) -> DataFrame:
-    """Pairs (a, b) in arrays of (doc, signature) whose signatures are within FARTHEST."""
+def _alike(sizes: np.ndarray, signs: np.ndarray, percent: int) -> np.ndarray:
+    """Which documents may share `percent` of their shingles, by set size and signature: a square of booleans."""
+    apart = np.zeros((len(sizes), len(sizes)), np.int8)
+    for place in signs.T:
+        apart += place[:, None] != place[None]
+    return (apart <= FARTHEST) & (100 * np.minimum(sizes[:, None], sizes[None]) >= percent * np.maximum(sizes[:, None], sizes[None]))
+
+
+def _close(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) in arrays of (doc, n_shingles, signature) that may be similar."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = [], []
             for members in batch.column(0):
-                docs = members.values.field("doc").to_numpy()
+                docs, sizes = (members.values.field(c).to_numpy() for c in ("doc", "n_shingles"))
                 signs = members.values.field("signature").flatten().to_numpy().reshape(len(docs), PLACES)
-                a, b = np.nonzero(np.triu((signs[:, None] != signs[None]).sum(2) <= FARTHEST, 1))
+                a, b = np.nonzero(np.triu(_alike(sizes, signs, percent), 1))
                 left.append(docs[a])
                 right.append(docs[b])
             if left:
@@ -119,16 +128,44 @@ def _close(buckets: DataFrame) -> DataFrame:
     return buckets.mapInArrow(run, "a bigint, b bigint")
 
 
-def _families(classes: DataFrame) -> DataFrame:
-    """doc and family of all documents that may be similar to another: any two that are, are in one family."""
+def _close_in_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all documents of a key (key, head, doc, n_shingles, signature) that may be similar.
+
+    Most near copies are close to the first document of their key. Only the others
+    are compared with all documents of the key, block by block.
+    """
+    first = members.where("doc = head").select("key", F.col("n_shingles").alias("first_size"), F.col("signature").alias("first_signature"))
+    apart = F.expr("aggregate(zip_with(signature, first_signature, (x, y) -> IF(x = y, 0, 1)), 0, (n, d) -> n + d)")
+    similar = (apart <= FARTHEST) & (100 * F.least("n_shingles", "first_size") >= percent * F.greatest("n_shingles", "first_size"))
+    members = members.join(first, "key").select("key", "head", "doc", "n_shingles", "signature", similar.alias("near")).checkpoint()
+    parts = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("near")) / BLOCK).cast("int").alias("parts")).where("parts > 0")
+    open_ = members.join(parts, "key")
+    rest = open_.where("NOT near").withColumn("low", F.pmod(F.xxhash64("doc", F.lit(1)), F.col("parts")).cast("int")).withColumn("high", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    every = open_.withColumn("low", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("high", F.pmod(F.xxhash64("doc"), F.col("blocks")).cast("int"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, at = np.unique(group["doc"].to_numpy(), return_index=True)
+        signs = group["signature"].combine_chunks().flatten().to_numpy().reshape(-1, PLACES)
+        a, b = _stars(_alike(group["n_shingles"].to_numpy()[at], signs[at], percent), ids)
+        return pa.table({"a": a, "b": b})
+
+    found = rest.unionByName(every).select("key", "low", "high", "doc", "n_shingles", "signature").groupBy("key", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    return members.where("near").select(F.col("doc").alias("a"), F.col("head").alias("b")).unionByName(found)
+
+
+def _families(classes: DataFrame, percent: int) -> DataFrame:
+    """doc and family of all documents (doc, n_shingles, signature) that may be similar to another: any two that are, are in one family."""
     size = PLACES // CHUNKS
     keys = [F.xxhash64(F.lit(chunk * size + out), *(F.col("signature")[chunk * size + i] for i in range(size) if i != out)) for chunk in range(CHUNKS) for out in range(size)]
     keyed = classes.select("doc", F.explode(F.array(*keys)).alias("key"))
     buckets = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("doc").alias("head")).where("n > 1")
     members = keyed.join(buckets, "key").checkpoint()
-    wide = members.where(F.col("n") > NARROW).select(F.col("doc").alias("a"), F.col("head").alias("b"))
-    narrow = members.where(F.col("n") <= NARROW).join(classes.select("doc", "signature"), "doc").groupBy("key").agg(F.collect_list(F.struct("doc", "signature")).alias("members"))
-    return connected_components(wide.unionByName(_close(narrow.select("members")))).select(F.col("node").alias("doc"), F.col("component").alias("family"))
+    narrow = members.where(F.col("n") <= NARROW).join(classes, "doc").groupBy("key").agg(F.collect_list(F.struct("doc", "n_shingles", "signature")).alias("members"))
+    links = _close(narrow.select("members"), percent)
+    wide = members.where(F.col("n") > NARROW)
+    if not wide.isEmpty():
+        links = links.unionByName(_close_in_blocks(wide.join(classes, "doc"), percent))
+    return connected_components(links).select(F.col("node").alias("doc"), F.col("component").alias("family"))
 
 
 def _compared(docs: DataFrame, placed: DataFrame, words: int, percent: int) -> DataFrame:
@@ -191,7 +228,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80, id
     source = docs.select(docs[id_col].cast("bigint").alias("doc"), docs[text_col].alias("text"))
     prints = _prints(source, words).checkpoint()
     classes = prints.where("n_shingles > 0 AND doc IS NOT NULL").groupBy("n_shingles", "whole", "check").agg(F.min("doc").alias("first"), F.min_by("signature", "doc").alias("signature")).checkpoint()
-    families = _families(classes.select(F.col("first").alias("doc"), "signature"))
+    families = _families(classes.select(F.col("first").alias("doc"), "n_shingles", "signature"), percent)
     linked = connected_components(_links(source, families, words, percent))
     named = classes.join(linked, classes["first"] == linked["node"], "left").select("n_shingles", "whole", "check", F.coalesce("component", "first").alias("component"))
     return prints.drop("signature").join(named, ["n_shingles", "whole", "check"], "left").select(F.col("doc").alias(id_col), "n_shingles", F.coalesce("component", "doc").alias("component_id"))

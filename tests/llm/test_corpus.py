@@ -127,6 +127,16 @@ def test_near_copies_equal_all_pairs(docs, none, monkeypatch, block):
     assert near_duplicate_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 7])
+def test_a_common_key_alone_makes_no_family(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    # Made-up signatures that agree in the first three places; the last two also agree in all others, but for one pair in set size.
+    rows = [(i, 50, [1, 2, 3, *range(100 * i, 100 * i + 29)]) for i in range(60)]
+    rows += [(100, 50, rows[59][2]), (101, 90, rows[58][2])]
+    found = near_duplicates._families(spark.createDataFrame(rows, "doc bigint, n_shingles bigint, signature array<int>"), 80).collect()
+    assert sorted(map(tuple, found)) == [(59, 59), (100, 59)]
+
+
 def test_passages_equal_a_scan_in_order(docs, none):
     got, seen = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}, set()
     for i, text in enumerate(_texts()):
