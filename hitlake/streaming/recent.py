@@ -17,6 +17,8 @@ from hitlake.operators.messages import value_digest
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 #: Groups that the messages of a topic partition are dealt to.
 BUCKETS = 16
+#: Bytes by which payloads are told apart.
+KEY = 40
 
 
 @contextmanager
@@ -31,37 +33,49 @@ def rocksdb_state(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(name) if before is None else spark.conf.set(name, before)
 
 
+def _unpacked(payloads: bytes) -> set[bytes]:
+    """The payload keys, KEY bytes each, joined in a value of the state."""
+    return {bytes(payloads[at : at + KEY]) for at in range(0, len(payloads), KEY)}
+
+
 class _Recent(StatefulProcessor):
-    """Remembers the time of each payload of a group until it lies `within` behind the newest one."""
+    """Remembers the payloads of a group until all their copies lie `within` behind the newest message.
+
+    Payloads are kept in slots of time, each one value of the state: a micro-batch
+    reads and writes whole slots instead of one entry for each message.
+    """
 
     def __init__(self, within: timedelta) -> None:
         self.within = within // timedelta(microseconds=1)
+        self.slot = max(1, self.within // 8)
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "payload binary", "time bigint")
-        self.clock = handle.getValueState("clock", "newest bigint, cleaned bigint")
+        self.seen = handle.getMapState("seen", "slot bigint", "payloads binary")
+        self.clock = handle.getValueState("clock", "newest bigint")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         # Rows come in no order, so those of a micro-batch are sorted before the first copy is chosen.
         batch = pd.concat(rows).sort_values("dedup_offset", kind="stable")
-        newest, cleaned = self.clock.get() or (batch["dedup_time"].iloc[0],) * 2
-        first = ~batch["dedup_payload"].duplicated()
-        times = batch.groupby("dedup_payload", sort=False)["dedup_time"].max()
-        passed = set()
-        for payload, time in times.items():
-            known = self.seen.getValue((payload,))
-            if known is None:
-                passed.add(payload)
-            if known is None or time > known[0]:
-                self.seen.updateValue((payload,), (int(time),))
-        newest = max(newest, batch["dedup_time"].max())
-        # Looking through the state pays once a good part of it has expired.
-        if newest - cleaned > self.within // 8:
-            for payload in [payload for payload, time in self.seen.iterator() if time[0] < newest - self.within]:
-                self.seen.removeKey(payload)
-            cleaned = newest
-        self.clock.update((int(newest), int(cleaned)))
-        yield batch[first & batch["dedup_payload"].isin(passed)].drop(columns=["dedup_partition", "dedup_bucket", "dedup_payload", "dedup_offset", "dedup_time"])
+        slots = {slot: bytes(payloads) for (slot,), (payloads,) in self.seen.iterator()}
+        known = {slot: _unpacked(payloads) for slot, payloads in slots.items()}
+        payloads = batch["dedup_payload"]
+        passes = ~payloads.duplicated() & ~payloads.isin(set().union(*known.values()))
+        newest = int(batch["dedup_time"].max())
+        if self.clock.exists():
+            newest = max(newest, self.clock.get()[0])
+        self.clock.update((newest,))
+        # A payload is kept in the slot of its latest copy, and in earlier ones until they expire.
+        latest = batch.groupby("dedup_payload", sort=False)["dedup_time"].max() // self.slot
+        # Slots that end before this one have expired.
+        oldest = (newest - self.within) // self.slot
+        for slot, added in latest.groupby(latest):
+            new = [payload for payload in added.index if payload not in known.get(slot, ())]
+            if new and slot >= oldest:
+                self.seen.updateValue((int(slot),), (slots.get(slot, b"") + b"".join(new),))
+        for slot in slots:
+            if slot < oldest:
+                self.seen.removeKey((slot,))
+        yield batch[passes].drop(columns=["dedup_partition", "dedup_bucket", "dedup_payload", "dedup_offset", "dedup_time"])
 
     def close(self) -> None:
         pass
@@ -77,7 +91,7 @@ def drop_recent_repeats(stream: DataFrame, within: timedelta = timedelta(hours=1
     again. NULL payloads are equal. The stream needs the columns partition, offset,
     timestamp and value; start it under `rocksdb_state`.
     """
-    payload = F.coalesce(value_digest(F.col("value")), F.lit(b""))
+    payload = F.coalesce(value_digest(F.col("value")), F.lit(bytes(KEY)))
     keyed = stream.select("*", F.col("partition").alias("dedup_partition"), F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("dedup_bucket"),
                           payload.alias("dedup_payload"), F.col("offset").alias("dedup_offset"), F.unix_micros("timestamp").alias("dedup_time"))
     return keyed.groupBy("dedup_partition", "dedup_bucket").transformWithStateInPandas(_Recent(within), stream.schema, "append", "none")
