@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 #: Edges that a task takes in before it joins them to the stars it has.
 CHUNK = 1 << 18
+#: A graph of up to so many edges (16 MB) is finished by one task; turns over many partitions would take far longer.
+SMALL = 1 << 20
 
 
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,15 +63,17 @@ def _all_stars(edges: DataFrame) -> bool:
 def connected_components(edges: DataFrame) -> DataFrame:
     """One row (node, component) for each node of edges (a, b); a component is named by its least node.
 
-    In turn, each node links its larger neighbours, then its smaller ones, to the
-    least node it knows, until every component is a star. Between turns each task
-    makes stars of the edges it has, which leaves few turns to take. Each turn is written
+    Each task first makes stars of the edges it has, which leaves few. If they are more than
+    SMALL, each node in turn links its larger neighbours, then its smaller ones, to the least
+    node it knows, until every component is a star or few edges are left. Each turn is written
     to the checkpoint folder. Loops are ignored, so a node with no other edge has no row.
     """
-    edges = _starred(edges.select(F.greatest("a", "b").cast("bigint").alias("a"), F.least("a", "b").cast("bigint").alias("b")).where("a > b").distinct()).checkpoint()
-    while not _all_stars(edges):
+    edges = _starred(edges.select(F.greatest("a", "b").cast("bigint").alias("a"), F.least("a", "b").cast("bigint").alias("b")).where("a > b")).checkpoint()
+    while (left := edges.count()) > SMALL and not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_linked_to_least(both), "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         small = large.join(_linked_to_least(large), "a").select("a", "b", "least")
         edges = _starred(small.select(F.col("b").alias("a"), F.col("least").alias("b")).unionByName(small.select("a", F.col("least").alias("b"))).where("a > b").distinct()).checkpoint()
+    if left <= SMALL:
+        edges = _starred(edges.coalesce(1)).checkpoint()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

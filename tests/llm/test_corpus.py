@@ -82,6 +82,18 @@ def test_components_need_few_turns(spark, monkeypatch):
     assert {r.component for r in found} == {0} and len(found) == 3001 and len(turns) <= 4
 
 
+def test_few_edges_take_no_turns_over_all_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "_linked_to_least", lambda edges: pytest.fail("a turn"))
+    found = connected_components(spark.range(500).selectExpr("id * 7 % 500 AS a", "(id * 7 + 1) % 500 AS b").repartition(40)).collect()
+    assert {r.component for r in found} == {0} and len(found) == 500
+
+
+def test_many_edges_are_joined_in_turns(spark, monkeypatch):
+    monkeypatch.setattr(components, "SMALL", 10)
+    found = connected_components(spark.range(500).selectExpr("id * 7 % 500 AS a", "(id * 7 + 1) % 500 AS b").repartition(4)).collect()
+    assert {r.component for r in found} == {0} and len(found) == 500
+
+
 def test_leaks_equal_a_search_for_every_window(spark, docs, none):
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     texts = _texts()
