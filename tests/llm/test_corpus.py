@@ -18,7 +18,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from hitlake.llm import components, near_duplicates
+from hitlake.llm import components, near_duplicates, shards
 from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.components import connected_components
 from hitlake.llm.language import UNKNOWN, detect_languages, learn
@@ -187,6 +187,13 @@ def test_search_equals_scoring_every_document(docs, none):
     assert search(none, none).count() == 0
 
 
+def test_documents_without_links_are_placed_once(spark, monkeypatch):
+    placed, filled = [], shards._filled
+    monkeypatch.setattr(shards, "_filled", lambda rows, *rest: placed.append(rows.where("grp IS NULL").count()) or filled(rows, *rest))
+    docs = spark.range(200).selectExpr("id", "IF(id < 60, id % 6, NULL) AS grp")
+    assert shard_linked(docs, "id", "grp", 4).count() == 200 and sum(placed) == 140
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rows = [(i, "hot" if i % 3 == 0 else f"pair {i // 12}" if i % 6 == 1 else None) for i in range(1003)]
     got = shard_linked(spark.createDataFrame(rows, "doc_id bigint, grp string"), "doc_id", "grp", 10).collect()
