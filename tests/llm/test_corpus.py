@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hitlake.llm import components, near_duplicates, shards
+from hitlake.llm import search as search_module
 from hitlake.llm.benchmark_leaks import find_leaks
 from hitlake.llm.components import connected_components
 from hitlake.llm.language import UNKNOWN, detect_languages, learn
@@ -187,6 +188,15 @@ def test_search_equals_scoring_every_document(docs, none):
     assert search(none, none).count() == 0
 
 
+def test_search_moves_no_texts(spark, monkeypatch):
+    docs = spark.range(60).selectExpr("id AS doc_id", "concat_ws(' ', 'word', id % 7, id % 5, repeat('filler ', 2000)) AS text")
+    whole = search(docs, docs.where("doc_id % 4 = 0"), k=3).collect()
+    monkeypatch.setattr(search_module, "QUERIES", 4)
+    found = search(docs, docs.where("doc_id % 4 = 0"), k=3)
+    assert sorted(found.collect()) == sorted(whole) and len(whole) == 45
+    assert "CoGroup" not in found._jdf.queryExecution().toString()
+
+
 def test_documents_without_links_are_placed_once(spark, monkeypatch):
     placed, filled = [], shards._filled
     monkeypatch.setattr(shards, "_filled", lambda rows, *rest: placed.append(rows.where("grp IS NULL").count()) or filled(rows, *rest))
