@@ -32,7 +32,7 @@ LONGEST = 5
 #: The language of texts without one.
 NO_LANGUAGE = "und"
 #: Bytes of text that a task splits at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 21
 #: Pairs of neighbours are counted by a number of so many bits. Those that share one only look more frequent.
 PAIR_BITS = 40
 #: Bits of the bitmap of frequent pairs: 16 MB.
@@ -98,6 +98,9 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     run = run_dir(spark, "phrases")
     shared = spark.sparkContext.broadcast(_frequent_pairs(docs, least))
 
+    def counted(lang: str, often: Counter[bytes]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(often), pa.string()), pa.array(list(often), pa.binary()).cast(pa.string()), pa.array(list(often.values()), pa.int64())], ["lang", "edge", "n"])
+
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Occurrences of each word, and of each run of LONGEST words, or fewer at the end of a piece or before a rare pair."""
         for batch in batches:
@@ -111,9 +114,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
                     longer &= goes_on[step : step + len(start)]
                     last += longer
                 first = np.flatnonzero(last > np.arange(len(start)))
-                often = Counter(b" ".join(data[a:b].split()) for a, b in zip(start[first].tolist(), end[last[first]].tolist(), strict=True))
-                often.update(data.split())
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(often), pa.string()), pa.array(list(often), pa.binary()).cast(pa.string()), pa.array(list(often.values()), pa.int64())], ["lang", "edge", "n"])
+                yield counted(lang, Counter(b" ".join(data[a:b].split()) for a, b in zip(start[first].tolist(), end[last[first]].tolist(), strict=True)))
+                yield counted(lang, Counter(data.split()))
 
     flow = docs.mapInArrow(edges, "lang string, edge string, n bigint").groupBy("lang", "edge").agg(F.sum("n").alias("n"))
     # A word counts for itself and for the total, an edge for every phrase of two words or more that it begins with.
