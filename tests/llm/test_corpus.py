@@ -15,6 +15,7 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -198,6 +199,22 @@ def test_search_moves_no_texts(spark, monkeypatch):
     assert "CoGroup" not in found._jdf.queryExecution().toString()
 
 
+def test_search_sends_on_few_documents_that_are_no_results(spark):
+    pick = random.Random(5)
+    rows = [(i, " ".join(pick.choice("abcdefghijklmnopqrst") * pick.randint(1, 3) for _ in range(30))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(40)
+    index = search_module.Shard(pa.array([i for i, _ in rows]), [t for _, t in rows], 30.0)
+    queries = [(t, n.astype(float)) for t, n in (search_module.terms(t) for _, t in rows[:20])]
+    scores = index.scores(queries)
+    for own, (i, _) in zip(scores, rows, strict=False):
+        floor = np.sort(own[::8])[-10]
+        parts = [index.best(np.where(np.arange(4000) % 40 == part, own, 0), floor, 10) for part in range(40)]
+        best = sorted((-score, doc) for found in parts for doc, score in zip(*found, strict=True))
+        assert len(best) < 250  # of 400 without a floor
+        assert [doc for _, doc in best[:10]] == np.lexsort((np.arange(4000), -own.round(6)))[:10].tolist()
+    assert search(docs, docs.where("doc_id < 20")).count() == 200
+
+
 def test_documents_without_links_are_placed_once(spark, monkeypatch):
     placed, filled = [], shards._filled
     monkeypatch.setattr(shards, "_filled", lambda rows, *rest: placed.append(rows.where("grp IS NULL").count()) or filled(rows, *rest))
